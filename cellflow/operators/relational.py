@@ -25,10 +25,17 @@ def right_join(a: DataFrame, b: DataFrame, on) -> DataFrame:
     return a.join(b, on, "right")
 
 
-def cross_join(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Every pair of rows.  The output is |a| x |b| rows by definition; use it
-    only for reference lists of bounded size."""
-    return a.crossJoin(b)
+def bounded_cross_join(a: DataFrame, b: DataFrame, max_right_rows: int) -> DataFrame:
+    """Every pair of rows of ``a`` and a small reference list ``b``.
+
+    ``b`` is counted first (reading at most ``max_right_rows + 1`` rows) and
+    broadcast only when it is within the bound; a larger ``b`` is an error
+    rather than a quadratic shuffle.
+    """
+    n = b.limit(max_right_rows + 1).count()
+    if n > max_right_rows:
+        raise ValueError(f"cross join side has more than {max_right_rows} rows")
+    return a.crossJoin(F.broadcast(b))
 
 
 def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
