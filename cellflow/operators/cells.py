@@ -105,10 +105,16 @@ def multi_get(cells: DataFrame, keys: DataFrame, key_col: str = "row_key") -> Da
 
 
 def column_values(cells: DataFrame, family: str, qualifier: str) -> DataFrame:
-    """Current value of one column per row: ``(row_key, value)``."""
+    """Current value of one column per row: ``(row_key, value)``.
+
+    The filter pins family and qualifier, so the newest version is picked per
+    ``row_key`` alone; the result stays hash partitioned by ``row_key`` and a
+    following join on ``row_key`` shuffles only its other side.
+    """
     return (
-        current_cells(cells.where((F.col("family") == family) & (F.col("qualifier") == qualifier)))
-        .select("row_key", "value")
+        cells.where((F.col("family") == family) & (F.col("qualifier") == qualifier))
+        .groupBy("row_key")
+        .agg(F.max_by("value", "ts").alias("value"))
     )
 
 

@@ -215,6 +215,7 @@ def _fold_stream(batches):
     """
     cols = ["kind", "row_key", "family", "qualifier", "value", "ts", "seq", "applied"]
     group = None
+    last_seq = None
     state: dict = {}
     version: dict = {}
     written: set = set()
@@ -230,7 +231,10 @@ def _fold_stream(batches):
             if (row_key, comp) != group:
                 if group is not None:
                     flush()
-                group, state, version, written = (row_key, comp), {}, {}, set()
+                group, state, version, written, last_seq = (row_key, comp), {}, {}, set(), None
+            if kind == 1 and seq == last_seq:
+                continue  # a replayed copy of the change just applied
+            last_seq = seq if kind == 1 else None
             target = (fam, qual)
             if kind == 0:
                 state[target] = bytes(value)
@@ -280,7 +284,11 @@ def _fold_stream(batches):
 
 
 def ordered_apply(cells: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fold valid, de-duplicated ``changes`` over ``cells`` in ``seq`` order.
+    """Fold valid ``changes`` over ``cells`` in ``seq`` order.
+
+    Replayed copies of a change (same ``seq``) meet side by side in the
+    sorted stream and are applied once, so no separate de-duplication
+    shuffle is needed.
 
     Returns ``(written, flags)``: the final value and version of every cell a
     change wrote, and ``(seq, row_key, applied)`` per change.  Each change

@@ -100,7 +100,8 @@ def increment_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _conditional(spark: SparkSession, data_dir: str, check_op: str) -> DataFrame:
-    ch = MU.valid_changes(changes(spark, data_dir), ["check_put"]).where(F.col("check_op") == check_op)
+    ch = MU.valid_changes(changes(spark, data_dir), ["check_put"], dedupe=False).where(
+        F.col("check_op") == check_op)
     _, flags = MU.ordered_apply(cells(spark, data_dir), ch)
     return flags
 
@@ -117,7 +118,7 @@ def put_if_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def applied_table(student_cells: DataFrame, cell_changes: DataFrame) -> DataFrame:
     """Current cells after every valid change, applied in seq order; ts = seq of written cells."""
-    written, _ = MU.ordered_apply(student_cells, MU.valid_changes(cell_changes))
+    written, _ = MU.ordered_apply(student_cells, MU.valid_changes(cell_changes, dedupe=False))
     return MU.write_back(student_cells, written)
 
 
