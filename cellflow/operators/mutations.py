@@ -318,3 +318,84 @@ def ordered_apply(cells: DataFrame, changes: DataFrame) -> tuple[DataFrame, Data
     written = folded.where(F.col("kind") == "cell").select(*CELL_KEY, "ts", "value")
     flags = folded.where(F.col("kind") == "change").select("seq", "row_key", "applied")
     return written, flags
+
+
+# --- the whole log ----------------------------------------------------------------
+
+def _checked_cells(changes: DataFrame) -> DataFrame:
+    """Cells whose changes must be folded in order: targets and checked cells of conditional puts."""
+    cp = changes.where(F.col("op") == "check_put")
+    return cp.select(*CELL_KEY).unionByName(
+        cp.select("row_key", F.col("check_family").alias("family"), F.col("check_qualifier").alias("qualifier"))
+    ).distinct()
+
+
+def _unchecked_summary(free: DataFrame) -> DataFrame:
+    """Per cell: the last put, then the increments and appends that follow it.
+
+    ``(row_key, family, qualifier, p_seq, p_val, n_inc, inc_sum, apps, last_seq)``; every
+    part is an aggregate with map-side combining, and only appends are gathered (they
+    form the output value).  Replayed copies are dropped by ``seq`` first.
+    """
+    puts = free.where(F.col("op") == "put").groupBy(*CELL_KEY).agg(
+        F.max("seq").alias("p_seq"), F.max_by("value", "seq").alias("p_val"))
+    after = (
+        free.where(F.col("op").isin("append", "increment"))
+        .join(puts.select(*CELL_KEY, "p_seq"), CELL_KEY, "left")
+        .where(F.col("p_seq").isNull() | (F.col("seq") > F.col("p_seq")))
+        .dropDuplicates(["seq"])
+    )
+    is_inc = F.col("op") == "increment"
+    ops = after.groupBy(*CELL_KEY).agg(
+        F.count(F.when(is_inc, 1)).alias("n_inc"),
+        F.sum(F.when(is_inc, bytes_to_long("value"))).alias("inc_sum"),
+        F.array_sort(F.collect_list(F.when(~is_inc, F.struct("seq", "value")))).alias("apps"),
+        F.max("seq").alias("last_seq"),
+    )
+    return puts.join(ops, CELL_KEY, "full")
+
+
+def apply_log(cells: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every cell written by the valid ``changes`` applied in ``seq`` order: ``(row_key, family,
+    qualifier, ts, value)`` with ``ts`` the seq of the last change applied to the cell.
+
+    Cells that no conditional put reads or writes are computed set-based: the
+    last put (if any) gives the starting value, then either only increments
+    follow (their sum is added when the value is a counter, i.e. absent or 8
+    bytes) or only appends follow (concatenated in seq order).  A hot counter
+    is therefore summed with map-side combining.  Cells mixing appends and
+    increments after their last put, and cells linked by conditional puts,
+    go through the ordered fold.
+    """
+    valid = changes.select(*CHANGE_COLUMNS)
+    checked = _checked_cells(valid).withColumn("_chk", F.lit(True))
+    # The flagged log and the per-cell summary feed several branches; writing them
+    # once to the checkpoint folder keeps each branch from re-reading the log.
+    flagged = valid.join(checked, CELL_KEY, "left").checkpoint(eager=True)
+    free = flagged.where(F.col("_chk").isNull()).drop("_chk")
+
+    summary = _unchecked_summary(free).checkpoint(eager=True)
+    mixed = summary.where((F.coalesce("n_inc", F.lit(0)) > 0) & (F.size(F.coalesce("apps", F.array())) > 0))
+    simple = summary.join(mixed.select(*CELL_KEY), CELL_KEY, "left_anti")
+    base = current_cells(cells.join(simple.select(*CELL_KEY), CELL_KEY, "left_semi")).select(
+        *CELL_KEY, F.col("value").alias("b_val"))
+    s = simple.join(base, CELL_KEY, "left").withColumn("v0", F.coalesce("p_val", "b_val"))
+    n_inc = F.coalesce("n_inc", F.lit(0))
+    counter = F.col("v0").isNull() | (F.octet_length("v0") == 8)
+    suffix = F.aggregate(F.coalesce("apps", F.array()), F.lit(bytearray(b"")),
+                         lambda acc, x: F.concat(acc, x["value"]))
+    value = (
+        F.when(n_inc == 0, F.concat(F.coalesce("v0", F.lit(bytearray(b""))), suffix))
+        .when(counter, long_to_bytes(F.coalesce(bytes_to_long("v0"), F.lit(0).cast("long")) + F.col("inc_sum")))
+        .otherwise(F.col("v0"))
+    )
+    # Skipped increments (the value is not a counter) leave the version at the last put.
+    version = F.when((n_inc > 0) & ~counter, F.col("p_seq")).otherwise(
+        F.greatest(F.coalesce("p_seq", F.lit(None).cast("long")), F.col("last_seq")))
+    closed = s.where(~((n_inc > 0) & ~counter & F.col("p_seq").isNull())).select(
+        *CELL_KEY, version.alias("ts"), value.alias("value"))
+
+    to_fold = flagged.where(F.col("_chk").isNotNull()).drop("_chk").unionByName(
+        free.join(mixed.select(*CELL_KEY), CELL_KEY, "left_semi"))
+    folded, _ = ordered_apply(cells, to_fold)
+    return closed.unionByName(folded)

@@ -118,7 +118,7 @@ def put_if_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def applied_table(student_cells: DataFrame, cell_changes: DataFrame) -> DataFrame:
     """Current cells after every valid change, applied in seq order; ts = seq of written cells."""
-    written, _ = MU.ordered_apply(student_cells, MU.valid_changes(cell_changes, dedupe=False))
+    written = MU.apply_log(student_cells, MU.valid_changes(cell_changes, dedupe=False))
     return MU.write_back(student_cells, written)
 
 
