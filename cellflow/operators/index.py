@@ -45,15 +45,21 @@ def index_update(index: DataFrame, changes: DataFrame, family: str, qualifier: s
         .agg(F.max_by("value", "seq").alias("value"))
         .select(decode_utf8("value").alias("index_value"), "row_key")
     )
-    kept = index if keep_stale else index.join(puts.select("row_key"), "row_key", "left_anti")
-    return kept.select(*INDEX_COLUMNS).unionByName(puts).distinct()
+    if keep_stale:
+        return index.select(*INDEX_COLUMNS).unionByName(puts).distinct()
+    # Kept entries and new entries have disjoint row keys, so no de-duplication is needed.
+    kept = index.join(puts.select("row_key"), "row_key", "left_anti")
+    return kept.select(*INDEX_COLUMNS).unionByName(puts)
 
 
 def index_lookup(index: DataFrame, cells: DataFrame, values: Iterable[str]) -> DataFrame:
     """Current cells of every row indexed under one of ``values`` (compared exactly)."""
     values = list(values)
     hits = index.where(F.col("index_value").isin(values))
-    return hits.join(current_cells(cells), "row_key").select(
+    # Only the rows named by the index are aggregated: raw versions are first
+    # semi-joined with the hit keys, then the newest version is picked.
+    rows = current_cells(cells.join(hits.select("row_key"), "row_key", "left_semi"))
+    return hits.join(rows, "row_key").select(
         "index_value", "row_key", "family", "qualifier", "ts", "value"
     )
 

@@ -58,7 +58,7 @@ def subtract(a: DataFrame, b: DataFrame, on: list[str]) -> DataFrame:
     for c in on:
         t = a[c].eqNullSafe(b[c])
         cond = t if cond is None else cond & t
-    return a.join(b.select(*on).distinct(), cond, "left_anti")
+    return a.join(b.select(*on), cond, "left_anti")
 
 
 def semi_join(a: DataFrame, keys: DataFrame, on) -> DataFrame:
