@@ -123,11 +123,15 @@ def records_to_cells(records: DataFrame, key: str, column_map: Mapping[str, tupl
     """Unpivot records into cells: one cell per non-null mapped field.
 
     ``column_map`` maps a field to ``(family, qualifier)``.  ``encoder`` turns a
-    field column into the stored value (default: the value unchanged).
+    field column into the stored value: one function for every field, or a
+    mapping from field name to function (default: the value unchanged).
     """
-    enc = encoder or (lambda c: c)
+    def enc(name: str) -> Column:
+        fn = encoder.get(name) if isinstance(encoder, Mapping) else encoder
+        return fn(F.col(name)) if fn else F.col(name)
+
     parts = [
-        F.struct(F.lit(fam).alias("family"), F.lit(qual).alias("qualifier"), enc(F.col(name)).alias("value"))
+        F.struct(F.lit(fam).alias("family"), F.lit(qual).alias("qualifier"), enc(name).alias("value"))
         for name, (fam, qual) in column_map.items()
     ]
     ts_col = F.lit(ts).cast("long") if (ts is None or isinstance(ts, int)) else ts.cast("long")

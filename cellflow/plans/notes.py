@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellflow.operators import text as TX
-from cellflow.sources.sinks import pair_lines, text_sink
+from cellflow.session import work_dir
+from cellflow.sources.sinks import pair_lines
+from cellflow.sources.sinks import text_sink as write_text_lines
 from cellflow.sources.tables import read_table
 
 WORD_COUNT_SQL = """WITH pieces AS (SELECT unnest(string_split(line, ' ')) AS p FROM prose_lines),
@@ -22,7 +24,7 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_job(spark: SparkSession, notes_dir: str, out_dir: str) -> None:
     """Count the words of every note file in a folder and write ``(word,count)`` lines."""
     lines = spark.read.text(notes_dir)
-    text_sink(TX.word_count(lines, "value"), out_dir, pair_lines("word", "count"))
+    write_text_lines(TX.word_count(lines, "value"), out_dir, pair_lines("word", "count"))
 
 
 FLAT_MAP_TOKENS_SQL = """WITH l AS (
@@ -35,3 +37,20 @@ SELECT file_name, line_no, generate_subscripts(toks, 1)::INTEGER AS token_no, un
 def flat_map_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines split into single-space tokens with the stream jobs' split rules."""
     return TX.tokens(read_table(spark, data_dir, "feed_lines"), "line", keep=["file_name", "line_no"])
+
+
+TEXT_SINK_SQL = WORD_COUNT_SQL.replace("SELECT word, count(*)::BIGINT AS count FROM n GROUP BY word",
+                                       "SELECT '(' || word || ',' || count(*) || ')' AS value FROM n GROUP BY word")
+
+
+def text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts written as ``(word,count)`` text lines, read back line by line."""
+    out = f"{work_dir(spark, 'text-sink')}/counts"
+    counts = TX.word_count(read_table(spark, data_dir, "prose_lines"), "line")
+    text_sink_lines(counts, out)
+    return spark.read.text(out)
+
+
+def text_sink_lines(counts: DataFrame, path: str) -> None:
+    """Write ``(word,count)`` lines."""
+    write_text_lines(counts, path, pair_lines("word", "count"))

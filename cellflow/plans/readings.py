@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from cellflow.operators import aggregates as AG
 from cellflow.operators import ordering as OR
 from cellflow.sources import lines as LN
-from cellflow.sources.sinks import keyed_text_sink, write_sorted
+from cellflow.session import work_dir
+from cellflow.sources.sinks import keyed_text_sink as write_keyed_lines
+from cellflow.sources.sinks import write_sorted
 from cellflow.sources.tables import read_table
 
 # DuckDB: valid year-->reading lines.
@@ -158,4 +160,15 @@ def yearly_max_job(spark: SparkSession, lines: DataFrame, out_path: str, quarant
     """Write ``year TAB maximum`` files sorted by year and quarantine the rejected lines."""
     LN.reading_rejects(lines).write.mode("overwrite").parquet(quarantine_path)
     result = AG.max_by_key(LN.parse_readings(lines), "year", "reading", alias="max_reading")
-    keyed_text_sink(result, out_path, "year", "max_reading")
+    write_keyed_lines(result, out_path, "year", "max_reading")
+
+
+KEYED_TEXT_SINK_SQL = f"""WITH {VALID_READINGS_CTE}
+SELECT year::VARCHAR || chr(9) || max(reading)::VARCHAR AS value FROM v GROUP BY year"""
+
+
+def keyed_text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly maxima written as ``year TAB maximum`` files sorted by year, read back line by line."""
+    root = work_dir(spark, "keyed-sink")
+    yearly_max_job(spark, raw_lines(spark, data_dir), f"{root}/out", f"{root}/quarantine")
+    return spark.read.text(f"{root}/out")

@@ -13,6 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellflow.functions.bytes import encode_utf8, long_to_bytes
+from cellflow.operators import cells as C
 from cellflow.operators import loads as LD
 from cellflow.operators import ordering as OR
 from cellflow.session import work_dir
@@ -50,14 +52,15 @@ def loaded_text_cells(lines: DataFrame, column_map: Mapping[str, tuple[str, str]
     return LD.fields_to_cells(records, "stuNum", column_map or LD.DEFAULT_STUDENT_MAP, ["src_file", "line_no"])
 
 
-DELIMITED_INGEST_SQL = f"""WITH {STUDENT_PARTS_CTE}
-SELECT src_file, line_no, nullif(p[1], '') AS name, nullif(p[2], '') AS stu_num, nullif(p[3], '') AS gender,
+TYPED_RECORDS_SELECT = """SELECT src_file, line_no, nullif(p[1], '') AS name, nullif(p[2], '') AS stu_num, nullif(p[3], '') AS gender,
   nullif(p[4], '') AS discipline,
   CASE WHEN regexp_full_match(p[5], '-?[0-9]+') THEN TRY_CAST(p[5] AS INTEGER) END AS grade,
   CASE WHEN regexp_full_match(p[6], '-?[0-9]+') THEN TRY_CAST(p[6] AS INTEGER) END AS class_no,
   nullif(p[7], '') AS birthplace
 FROM ok"""
 
+DELIMITED_INGEST_SQL = f"WITH {STUDENT_PARTS_CTE}\n{TYPED_RECORDS_SELECT}"
+
 
 def delimited_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines parsed into typed records with the fixed seven-field layout."""
@@ -187,3 +190,24 @@ def partition_profile(spark: SparkSession, data_dir: str, n: int = 2) -> DataFra
     """Rows and key range of each physical partition of ``partition_by_first_char``."""
     placed = OR.partition_by_first_char(student_records(spark, data_dir), "stu_num", n)
     return OR.partition_profile(placed, "stu_num", n)
+
+
+RECORD_CELL_MAP = {"name": ("basic_info", "name"), "stu_num": ("basic_info", "stuNum"),
+                   "gender": ("basic_info", "gender"), "discipline": ("basic_info", "discipline"),
+                   "grade": ("basic_info", "grade"), "class_no": ("basic_info", "_class"),
+                   "birthplace": ("basic_info", "birthplace")}
+RECORD_ENCODERS = {name: (long_to_bytes if name in ("grade", "class_no") else encode_utf8)
+                   for name in RECORD_CELL_MAP}
+
+RECORDS_TO_CELLS_SQL = f"""WITH {STUDENT_PARTS_CTE}, r AS ({TYPED_RECORDS_SELECT})
+""" + " UNION ALL ".join(
+    f"SELECT stu_num AS row_key, '{fam}' AS family, '{qual}' AS qualifier, 0::BIGINT AS ts, "
+    + (f"unhex(lpad(hex({name}::BIGINT), 16, '0'))" if name in ("grade", "class_no") else f"encode({name})")
+    + f" AS value FROM r WHERE {name} IS NOT NULL"
+    for name, (fam, qual) in RECORD_CELL_MAP.items())
+
+
+def records_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed student records turned into encoded cells: text as UTF-8, grade and class as 8-byte longs."""
+    recs = delimited_ingest(spark, data_dir)
+    return C.records_to_cells(recs, "stu_num", RECORD_CELL_MAP, ts=0, encoder=RECORD_ENCODERS)

@@ -343,3 +343,27 @@ def indexed_score_request(spark: SparkSession, data_dir: str, place: str = "Varn
     """One statistic of one birthplace's scores; an unknown statistic name is an error."""
     c = cells(spark, data_dir)
     return IX.indexed_stat(birthplace_index(c), c, place, stat, *SCORE)
+
+
+def _stat_sql(stat: str) -> str:
+    return INDEXED_SCORE_REQUEST_SQL.replace("'max' AS stat, max(score)", f"'{stat}' AS stat, {stat}(score)")
+
+
+INDEXED_MAX_SQL = _stat_sql("max")
+INDEXED_MIN_SQL = _stat_sql("min")
+INDEXED_AVG_SQL = _stat_sql("avg")
+
+
+def indexed_max(spark: SparkSession, data_dir: str, place: str = "Varnholm") -> DataFrame:
+    """Highest score of one birthplace's students, read through the index."""
+    return indexed_score_request(spark, data_dir, place, "max")
+
+
+def indexed_min(spark: SparkSession, data_dir: str, place: str = "Varnholm") -> DataFrame:
+    """Lowest score of one birthplace's students, read through the index."""
+    return indexed_score_request(spark, data_dir, place, "min")
+
+
+def indexed_avg(spark: SparkSession, data_dir: str, place: str = "Varnholm") -> DataFrame:
+    """Mean score of one birthplace's students, read through the index."""
+    return indexed_score_request(spark, data_dir, place, "avg")
