@@ -59,7 +59,7 @@ def save_settings(spark: SparkSession, path: str, families: Sequence[str],
                   max_versions: Mapping[str, int]) -> None:
     """Store the table's families and per-family version limits beside its data."""
     doc = json.dumps({"families": list(families), "max_versions": dict(max_versions)})
-    spark.createDataFrame([(doc,)], "value string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(doc,)], "value string").coalesce(1).write.mode("errorifexists").text(
         f"{path.rstrip('/')}/{SETTINGS_FILE}")
 
 
@@ -76,12 +76,12 @@ def add_family(table_path: str, family: str, cells: DataFrame) -> None:
 def recompress_family(spark: SparkSession, table_path: str, family: str, codec: str, staging: str) -> None:
     """Rewrite one family's partition with ``codec``; other families keep their files.
 
-    The family is first copied to ``staging`` (a table is never overwritten
-    while it is being read), then written back with dynamic partition
-    overwrite, which replaces only that family's folder.
+    The family is first copied to ``staging`` (a new folder; a table is never
+    overwritten while it is being read), then written back with dynamic
+    partition overwrite, which replaces only that family's folder.
     """
     part = spark.read.parquet(table_path).where(F.col("family") == family).select(*CELL_COLUMNS)
-    part.write.mode("overwrite").partitionBy("family").option("compression", codec).parquet(staging)
+    part.write.mode("errorifexists").partitionBy("family").option("compression", codec).parquet(staging)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

@@ -158,7 +158,7 @@ def yearly_max_reading(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_max_job(spark: SparkSession, lines: DataFrame, out_path: str, quarantine_path: str) -> None:
     """Write ``year TAB maximum`` files sorted by year and quarantine the rejected lines."""
-    LN.reading_rejects(lines).write.mode("overwrite").parquet(quarantine_path)
+    LN.reading_rejects(lines).write.mode("append").parquet(quarantine_path)
     result = AG.max_by_key(LN.parse_readings(lines), "year", "reading", alias="max_reading")
     write_keyed_lines(result, out_path, "year", "max_reading")
 

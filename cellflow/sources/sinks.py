@@ -1,8 +1,9 @@
 """Writers: text lines, key-TAB-value files, sorted and published tables.
 
-Publishing writes a complete new version folder first and then switches a
-small pointer file, so readers see either the old or the new table and
-never a half-written one.
+Publishing writes a complete new version folder first and then adds a
+marker naming it, so readers see either the old or the new table and never
+a half-written one.  Writers never replace an existing folder: they fail if
+the target exists.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from cellflow.operators.ordering import sorted_range
 VERSIONS = "_versions"
 
 
-def text_sink(df: DataFrame, path: str, line: Column, mode: str = "overwrite") -> None:
-    """One text line per row."""
+def text_sink(df: DataFrame, path: str, line: Column, mode: str = "errorifexists") -> None:
+    """One text line per row (fails if ``path`` exists unless another ``mode`` is given)."""
     df.select(line.alias("value")).write.mode(mode).text(path)
 
 
@@ -32,14 +33,14 @@ def keyed_text_sink(df: DataFrame, path: str, key: str, value: str, num_files: i
     """``key TAB value`` lines, range partitioned on the key and sorted within each file."""
     ranged = sorted_range(df, [key], num_files)
     ranged.select(F.concat_ws("\t", F.col(key).cast("string"), F.col(value).cast("string")).alias("v")) \
-        .write.mode("overwrite").text(path)
+        .write.mode("errorifexists").text(path)
 
 
 def write_sorted(df: DataFrame, path: str, order: Sequence[str], num_files: int | None = None,
                  partition_by: Sequence[str] = (), compression: str | None = None,
                  max_records_per_file: int | None = None) -> None:
     """Parquet files globally sorted on ``order``: files cover disjoint, increasing key ranges."""
-    w = sorted_range(df, order, num_files).write.mode("overwrite")
+    w = sorted_range(df, order, num_files).write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     if compression:
@@ -70,7 +71,7 @@ def publish(spark: SparkSession, df: DataFrame, table_root: str, order: Sequence
     if order:
         write_sorted(df, version, order, num_files, partition_by, compression)
     else:
-        w = df.write.mode("overwrite")
+        w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
         if compression:

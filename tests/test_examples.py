@@ -18,6 +18,7 @@ from cellflow.operators import text as TX
 def L8(n: int) -> bytes:
     return n.to_bytes(8, "big", signed=True)
 
+# Student rows, names and addresses below are made up for the tests.
 STUDENTS = [
     ("usc_stu_1001", "Yu Yong", "M", 28, "hello word", "hubei"),
     ("usc_stu_1002", "Ben Ben", "F", 29, "test aaa", "hubei"),

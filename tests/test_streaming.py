@@ -25,6 +25,9 @@ def root():
     return tempfile.mkdtemp(prefix="stream-test-")
 
 
+# Every file dropped below is made up for the tests.
+
+
 def test_counts_restart_every_batch(spark, root):
     base = time.time() - 60
     drop_text(f"{root}/in", "f1.txt", "a b a \n\n", base)
