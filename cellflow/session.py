@@ -31,6 +31,10 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # A local session keeps its catalog tables in a folder of its own; on a
+        # cluster the warehouse is part of the cluster's configuration.
+        conf["spark.sql.warehouse.dir"] = tempfile.mkdtemp(prefix="cellflow-warehouse-")
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
