@@ -40,17 +40,26 @@ def distinct_cells(cells: DataFrame) -> DataFrame:
 
 
 def retain_versions(cells: DataFrame, max_versions: Mapping[str, int], default: int = 1) -> DataFrame:
-    """Keep the newest ``n`` distinct versions of each cell, ``n`` given per family."""
-    limit = F.lit(default)
-    for fam, n in max_versions.items():
-        limit = F.when(F.col("family") == fam, F.lit(n)).otherwise(limit)
+    """Keep the newest ``n`` distinct versions of each cell, ``n`` given per family.
+
+    Each family is ranked with its own literal limit, so Spark computes a
+    partial top-n per task before the shuffle (a cell with very many versions
+    never sends them all).  ``dense_rank`` gives exact copies of a version the
+    same rank; they are dropped afterwards within the window's partitioning.
+    """
     w = Window.partitionBy(*CELL_KEY).orderBy(F.col("ts").desc())
-    return (
-        distinct_cells(cells)
-        .withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") <= limit)
-        .select(*CELL_COLUMNS)
-    )
+
+    def newest(part: DataFrame, n: int) -> DataFrame:
+        return part.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= n).drop("_rank")
+
+    named = list(max_versions)
+    parts = [newest(cells.where(F.col("family") == fam), n) for fam, n in max_versions.items()]
+    others = cells.where(~F.col("family").isin(named)) if named else cells
+    parts.append(newest(others, default))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.dropDuplicates(["row_key", "family", "qualifier", "ts"]).select(*CELL_COLUMNS)
 
 
 def get_row(cells: DataFrame, key: str) -> DataFrame:
