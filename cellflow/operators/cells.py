@@ -192,3 +192,10 @@ def cells_to_records(cells: DataFrame, text_columns: Mapping[str, tuple[str, str
     if tag_family is not None:
         out.append(F.col("tags"))
     return raw.select(*out)
+
+
+def family_as_map(cells: DataFrame, family: str) -> DataFrame:
+    """``(row_key, cells map<qualifier, value>)``: one family of every row read as a map of current values."""
+    cur = current_cells(cells.where(F.col("family") == family))
+    return cur.groupBy("row_key").agg(
+        F.map_from_entries(F.collect_list(F.struct("qualifier", "value"))).alias("cells"))

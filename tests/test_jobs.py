@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from cellflow.operators import tables as T
 from cellflow.plans import mutation_log, notes, student_lines, student_table, table_admin
