@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellflow.functions.bytes import long_to_bytes
 from cellflow.operators import index as IX
 from cellflow.operators import mutations as MU
 from cellflow.operators.cells import CELL_KEY
@@ -151,3 +152,51 @@ def index_update(spark: SparkSession, data_dir: str) -> DataFrame:
     c = cells(spark, data_dir)
     puts = MU.valid_changes(changes(spark, data_dir), ["put"], dedupe=False)
     return IX.index_update(birthplace_index(c), puts, *BIRTHPLACE)
+
+
+# --- jobs that publish a new table version ------------------------------------------
+
+def publish_cells(spark: SparkSession, student_cells: DataFrame, written: DataFrame, table_root: str) -> str:
+    """Publish the table with ``written`` cells replaced (``ts`` = the seq that wrote them)."""
+    return publish(spark, MU.write_back(student_cells, written), table_root, order=CELL_KEY,
+                   partition_by=["family"])
+
+
+def upsert_job(spark: SparkSession, student_cells: DataFrame, cell_changes: DataFrame, table_root: str) -> str:
+    """Apply the valid puts and publish the new table; each put's seq becomes its cell's version."""
+    return publish(spark, MU.upsert(student_cells, cell_changes), table_root, order=CELL_KEY,
+                   partition_by=["family"])
+
+
+def append_job(spark: SparkSession, student_cells: DataFrame, cell_changes: DataFrame, table_root: str) -> str:
+    """Apply the appends and publish the new table; untouched cells are kept as they were."""
+    return publish_cells(spark, student_cells, MU.append(student_cells, cell_changes), table_root)
+
+
+def increment_job(spark: SparkSession, student_cells: DataFrame, cell_changes: DataFrame, table_root: str,
+                  report_path: str) -> str:
+    """Apply the increments, publish the new table and write the cells that are not counters."""
+    result = MU.increment(student_cells, cell_changes).persist()
+    try:
+        result.where(F.col("status") != "ok").select(*CELL_KEY, "status").write.mode("append").parquet(report_path)
+        ok = result.where(F.col("status") == "ok").select(
+            *CELL_KEY, "ts", long_to_bytes("value").alias("value"))
+        return publish_cells(spark, student_cells, ok, table_root)
+    finally:
+        result.unpersist()
+
+
+def conditional_job(spark: SparkSession, student_cells: DataFrame, cell_changes: DataFrame, check_op: str,
+                    table_root: str, flags_path: str) -> str:
+    """Apply the conditional puts of one kind in seq order; publish the table and write the flags."""
+    ch = MU.valid_changes(cell_changes, ["check_put"], dedupe=False).where(F.col("check_op") == check_op)
+    written, flags = MU.ordered_apply(student_cells, ch)
+    written = written.checkpoint(eager=True)
+    flags.write.mode("append").parquet(flags_path)
+    return publish_cells(spark, student_cells, written, table_root)
+
+
+def index_update_job(spark: SparkSession, index: DataFrame, cell_changes: DataFrame, index_root: str) -> str:
+    """Apply the birthplace puts to an index and publish it sorted; write errors propagate."""
+    puts = MU.valid_changes(cell_changes, ["put"], dedupe=False)
+    return publish(spark, IX.index_update(index, puts, *BIRTHPLACE), index_root, order=["index_value", "row_key"])

@@ -12,6 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cellflow.functions.bytes import encode_utf8, long_to_bytes
 from cellflow.operators import cells as C
@@ -67,6 +68,21 @@ def delimited_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return LN.parse_students(raw_lines(spark, data_dir))
 
 
+def ingest_files_job(spark: SparkSession, path: str, records_path: str, quarantine_path: str) -> None:
+    """Read student text files with a fixed one-column schema, write typed records and quarantine the rest.
+
+    The source file name and the line position within it identify each line
+    (a line's position is its order inside the file, numbered from 1).
+    """
+    text = spark.read.schema("value string").text(path, wholetext=False)
+    lines = text.select(F.col("_metadata.file_path").alias("src_file"),
+                        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    lines = lines.withColumn("line_no", F.row_number().over(
+        Window.partitionBy("src_file").orderBy("_id")).cast("long")).drop("_id")
+    LN.student_rejects(lines).write.mode("append").parquet(quarantine_path)
+    LN.parse_students(lines).write.mode("append").parquet(records_path)
+
+
 STUDENT_LINE_REJECTS_SQL = f"""WITH {STUDENT_PARTS_CTE}
 SELECT src_file, line_no, line,
   CASE WHEN regexp_full_match(t, '[\\x00-\\x20]*') THEN 'blank' WHEN len(p) <> 7 THEN 'field_count'

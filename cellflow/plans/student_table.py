@@ -15,6 +15,7 @@ from cellflow.functions.bytes import decode_utf8
 from cellflow.operators import cells as C
 from cellflow.operators import filters as FL
 from cellflow.operators import index as IX
+from cellflow.sources.sinks import publish
 from cellflow.sources.tables import read_table
 
 HOT_KEY = "stu-000000000"
@@ -304,6 +305,11 @@ def birthplace_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return birthplace_index(cells(spark, data_dir))
 
 
+def index_build_job(spark: SparkSession, student_cells: DataFrame, index_root: str) -> str:
+    """Build the birthplace index, write it sorted by (index_value, row_key) and switch to it in one step."""
+    return publish(spark, birthplace_index(student_cells), index_root, order=["index_value", "row_key"])
+
+
 SCORE_CTE = """sc AS (
   SELECT row_key, CASE WHEN regexp_full_match(trim(try(decode(value)), ' '), '-?[0-9]+(\\.[0-9]+)?')
                        THEN trim(try(decode(value)), ' ')::DOUBLE END AS score

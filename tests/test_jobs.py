@@ -93,3 +93,56 @@ def test_results_do_not_depend_on_partition_count(spark, odd_dir, job):
             spark.conf.set("spark.sql.shuffle.partitions", "8")
 
     assert run(1) == run(13)
+
+
+def test_mutation_jobs_publish_tables(spark, odd_dir):
+    root = folder()
+    cells = read_table(spark, odd_dir, "student_cells")
+    changes = read_table(spark, odd_dir, "cell_changes")
+    v = mutation_log.upsert_job(spark, cells, changes, f"{root}/upsert")
+    assert rows(spark.read.parquet(v), "row_key", "family", "qualifier", "value") == rows(
+        mutation_log.upsert_cells(spark, odd_dir), "row_key", "family", "qualifier", "value")
+    v = mutation_log.append_job(spark, cells, changes, f"{root}/append")
+    appended = {(r.row_key, r.family, r.qualifier): bytes(r.value)
+                for r in mutation_log.append_cells(spark, odd_dir).collect()}
+    table = {(r.row_key, r.family, r.qualifier): bytes(r.value) for r in spark.read.parquet(v).collect()}
+    assert all(table[k] == val for k, val in appended.items())
+    v = mutation_log.increment_job(spark, cells, changes, f"{root}/inc", f"{root}/report")
+    report = rows(spark.read.parquet(f"{root}/report"), "row_key", "family", "qualifier")
+    want = rows(mutation_log.increment_cells(spark, odd_dir).where("status = 'not_a_counter'"),
+                "row_key", "family", "qualifier")
+    assert report == want
+    v = mutation_log.conditional_job(spark, cells, changes, "equal", f"{root}/eq", f"{root}/flags")
+    assert rows(spark.read.parquet(f"{root}/flags"), "seq", "applied") == rows(
+        mutation_log.put_if_equal(spark, odd_dir), "seq", "applied")
+
+
+def test_index_jobs_publish_sorted_index(spark, odd_dir):
+    root = folder()
+    cells = read_table(spark, odd_dir, "student_cells")
+    v = student_table.index_build_job(spark, cells, f"{root}/index")
+    files = sorted(glob.glob(f"{v.replace('file:', '')}/*.parquet"))
+    keys = [(r.index_value, r.row_key) for f in files for r in spark.read.parquet(f).collect()]
+    assert keys == sorted(keys) and len(keys) == student_table.birthplace_index_build(spark, odd_dir).count()
+    v = mutation_log.index_update_job(spark, spark.read.parquet(v), read_table(spark, odd_dir, "cell_changes"),
+                                      f"{root}/index")
+    assert S.current_version(spark, f"{root}/index") == v
+    assert rows(spark.read.parquet(v), "index_value", "row_key") == rows(
+        mutation_log.index_update(spark, odd_dir), "index_value", "row_key")
+
+
+def test_ingest_files_job(spark, odd_dir):
+    root = folder()
+    os.makedirs(f"{root}/in")
+    lines = read_table(spark, odd_dir, "student_lines").orderBy("src_file", "line_no").collect()
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r.src_file, []).append(r.line)
+    for i, (name, ls) in enumerate(sorted(by_file.items())):
+        with open(f"{root}/in/f{i}.txt", "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(ls) + "\n")
+    student_lines.ingest_files_job(spark, f"{root}/in", f"{root}/records", f"{root}/quarantine")
+    got = spark.read.parquet(f"{root}/records")
+    want = student_lines.delimited_ingest(spark, odd_dir)
+    assert got.count() == want.count()
+    assert rows(got, "stu_num", "name") == rows(want, "stu_num", "name")
