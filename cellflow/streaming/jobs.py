@@ -185,3 +185,15 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def compact(spark: SparkSession, cells: DataFrame, out_root: str, table_root: str) -> str:
+    """Publish the stored cells merged with every delta written so far as one new table version.
+
+    Run it now and then (between micro-batches or from another job): readers
+    of the published table then see every applied change without merging.
+    """
+    from cellflow.sources.sinks import publish
+
+    return publish(spark, merged_table(spark, cells, out_root), table_root, order=list(CELL_KEY),
+                   partition_by=["family"])
