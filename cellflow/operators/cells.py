@@ -109,7 +109,8 @@ def multi_get(cells: DataFrame, keys: DataFrame, key_col: str = "row_key") -> Da
     A left-semi join: a key listed many times still yields each cell once.
     Adaptive execution broadcasts the key list when its measured size is small.
     """
-    k = keys.select(F.col(key_col).alias("row_key")).where(F.col("row_key").isNotNull())
+    # Distinct keys (combined on the map side): a key listed very often costs one row per task.
+    k = keys.select(F.col(key_col).alias("row_key")).where(F.col("row_key").isNotNull()).distinct()
     return current_cells(cells.join(k, "row_key", "left_semi"))
 
 

@@ -21,6 +21,22 @@ def left_join(a: DataFrame, b: DataFrame, on) -> DataFrame:
     return a.join(b, on, "left")
 
 
+def left_join_skewed_right(a: DataFrame, b: DataFrame, on: list[str]) -> DataFrame:
+    """``a LEFT JOIN b`` when ``b`` has hot keys.
+
+    Adaptive execution splits skewed partitions of both sides of an inner
+    join but only of the left side of a left outer join, so the result is
+    built as the inner join plus the rows of ``a`` without a match (an anti
+    join against ``b``'s distinct keys, which are combined before the shuffle).
+    """
+    matched = a.join(b, on, "inner")
+    unmatched = a.join(b.select(*on).distinct(), on, "left_anti")
+    for f in b.schema.fields:
+        if f.name not in on:
+            unmatched = unmatched.withColumn(f.name, F.lit(None).cast(f.dataType))
+    return matched.unionByName(unmatched)
+
+
 def right_join(a: DataFrame, b: DataFrame, on) -> DataFrame:
     return a.join(b, on, "right")
 
@@ -44,21 +60,34 @@ def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def intersection(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Values present in both, each once."""
-    return a.intersect(b)
+    """Values present in both, each once.
+
+    Both sides are de-duplicated first (combined on the map side), so a hot
+    value costs one row per task on either side of the semi join.
+    """
+    on = a.columns
+    cond = None
+    da, db = a.distinct(), b.distinct()
+    for c in on:
+        t = da[c].eqNullSafe(db[c])
+        cond = t if cond is None else cond & t
+    return da.join(db, cond, "left_semi")
 
 
 def subtract(a: DataFrame, b: DataFrame, on: list[str]) -> DataFrame:
     """Rows of ``a`` whose key never occurs in ``b``; ``a``'s duplicates are kept.
 
     A null-safe left anti join (neither ``DataFrame.subtract``, which drops
-    duplicates, nor ``exceptAll``, which removes one copy per match).
+    duplicates, nor ``exceptAll``, which removes one copy per match).  ``b``
+    is reduced to its distinct keys first: combined on the map side, and the
+    shuffle it needs is the one the join needs anyway.
     """
+    keys = b.select(*on).distinct()
     cond = None
     for c in on:
-        t = a[c].eqNullSafe(b[c])
+        t = a[c].eqNullSafe(keys[c])
         cond = t if cond is None else cond & t
-    return a.join(b.select(*on), cond, "left_anti")
+    return a.join(keys, cond, "left_anti")
 
 
 def semi_join(a: DataFrame, keys: DataFrame, on) -> DataFrame:

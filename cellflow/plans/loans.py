@@ -112,7 +112,8 @@ def left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every named student with each loan, students without loans kept once."""
     s = named_students(spark, data_dir)
     lo = loans(spark, data_dir).select("loan_id", F.col("stu_num").alias("row_key"), "book_title")
-    return R.left_join(s, lo, "row_key").select("row_key", "name", "loan_id", "book_title")
+    # A few students borrow very often: the loans side carries the hot keys.
+    return R.left_join_skewed_right(s, lo, ["row_key"]).select("row_key", "name", "loan_id", "book_title")
 
 
 RIGHT_JOIN_SQL = f"""WITH {NAMED_STUDENTS_CTE}
