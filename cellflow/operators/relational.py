@@ -92,3 +92,16 @@ def subtract(a: DataFrame, b: DataFrame, on: list[str]) -> DataFrame:
 
 def semi_join(a: DataFrame, keys: DataFrame, on) -> DataFrame:
     return a.join(keys, on, "left_semi")
+
+
+def inline_table(spark, rows, schema: str) -> DataFrame:
+    """A table from literal rows (values or pairs)."""
+    return spark.createDataFrame(list(rows), schema)
+
+
+def lookup(df: DataFrame, key: str, table: DataFrame, table_key: str, max_rows: int) -> DataFrame:
+    """Left join ``df`` to a small lookup table, broadcast after checking it has at most ``max_rows`` rows."""
+    n = table.limit(max_rows + 1).count()
+    if n > max_rows:
+        raise ValueError(f"lookup table has more than {max_rows} rows")
+    return df.join(F.broadcast(table), df[key] == table[table_key], "left").drop(table[table_key])

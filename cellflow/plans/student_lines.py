@@ -18,6 +18,7 @@ from cellflow.functions.bytes import encode_utf8, long_to_bytes
 from cellflow.operators import cells as C
 from cellflow.operators import loads as LD
 from cellflow.operators import ordering as OR
+from cellflow.operators import relational as R
 from cellflow.session import work_dir
 from cellflow.sources import lines as LN
 from cellflow.sources.sinks import publish, read_published
@@ -227,3 +228,19 @@ def records_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed student records turned into encoded cells: text as UTF-8, grade and class as 8-byte longs."""
     recs = delimited_ingest(spark, data_dir)
     return C.records_to_cells(recs, "stu_num", RECORD_CELL_MAP, ts=0, encoder=RECORD_ENCODERS)
+
+
+# Gender codes of the student files and their labels.
+GENDER_LABELS = [("M", "male"), ("F", "female")]
+
+INLINE_TABLE_SQL = f"""WITH {STUDENT_PARTS_CTE}, r AS ({TYPED_RECORDS_SELECT})
+SELECT src_file, line_no, stu_num, gender,
+  CASE gender WHEN 'M' THEN 'male' WHEN 'F' THEN 'female' END AS gender_label FROM r"""
+
+
+def inline_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Student records labelled through a literal code table used as a broadcast lookup."""
+    labels = R.inline_table(spark, GENDER_LABELS, "code string, gender_label string")
+    recs = delimited_ingest(spark, data_dir).select("src_file", "line_no", "stu_num", "gender")
+    return R.lookup(recs, "gender", labels, "code", max_rows=1000).select(
+        "src_file", "line_no", "stu_num", "gender", "gender_label")
