@@ -297,6 +297,8 @@ def ordered_apply(cells: DataFrame, changes: DataFrame) -> tuple[DataFrame, Data
     Stored cells and changes are hash partitioned by ``(row_key, component)``
     and sorted within each partition, then folded in one streaming pass.
     """
+    # The changes feed the component map, the touched cells and the fold: read them once.
+    changes = changes.checkpoint(eager=True)
     comp_map = _component_map(changes)
     ch = _with_component(changes, comp_map)
     touched = ch.select("row_key", "family", "qualifier").unionByName(
