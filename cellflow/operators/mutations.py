@@ -208,7 +208,7 @@ STREAM_COLUMNS = ["row_key", "comp", "kind", "seq", "op", "family", "qualifier",
 
 
 def _fold_stream(batches):
-    """Fold sorted ``(row_key, comp, kind, seq)`` rows: stored cells (kind 0) then changes in seq order.
+    """Fold sorted ``(row_key, comp, kind, seq)`` rows: stored versions (kind 0, in ts order) then changes.
 
     Only the current component's cells are held in memory, so a component
     with very many changes (a hot counter) is streamed, never collected.
@@ -305,7 +305,9 @@ def ordered_apply(cells: DataFrame, changes: DataFrame) -> tuple[DataFrame, Data
         ch.where(F.col("op") == "check_put").select(
             "row_key", F.col("check_family").alias("family"), F.col("check_qualifier").alias("qualifier"))
     ).distinct()
-    base = _with_component(current_cells(cells.join(touched, CELL_KEY, "left_semi")), comp_map)
+    # Stored versions go into the stream as they are: sorted by ts, the newest
+    # one is the last a cell's state sees, so no separate version pick is needed.
+    base = _with_component(cells.join(touched, CELL_KEY, "left_semi").select(*CELL_KEY, "ts", "value"), comp_map)
     nulls = {c: F.lit(None).cast("string").alias(c) for c in ("op", "check_family", "check_qualifier", "check_op")}
     stored = base.select(
         "row_key", "comp", F.lit(0).alias("kind"), F.col("ts").alias("seq"), nulls["op"], "family", "qualifier",
