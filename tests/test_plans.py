@@ -2,7 +2,7 @@
 
 import pytest
 
-from cellflow.plans import loans, readings, student_lines, student_table
+from cellflow.plans import loans, mutation_log, notes, readings, student_lines, student_table
 
 
 def plan(df) -> str:
@@ -24,8 +24,25 @@ def test_family_filter_reads_only_needed_columns(spark, sf_small):
     assert "ReadSchema: struct<row_key:string,family:string,qualifier:string>" in p
 
 
-@pytest.mark.parametrize("job", [student_table.birthplace_score_stats, student_table.cells_to_records,
-                                 loans.concat_by_key, readings.combine_by_key, student_lines.student_text_load])
+# Jobs that run Python by design: the ordered fold of conditional changes.
+PYTHON_JOBS = {"put_if_equal", "put_if_compare", "apply_change_log"}
+# Jobs that write files while they are built; their plans are read back from those files.
+WRITING_JOBS = {"text_sink", "keyed_text_sink", "student_batched_load", "student_sorted_bulk_load"}
+
+
+def _native_jobs():
+    out = []
+    for mod in (student_table, loans, readings, student_lines, mutation_log, notes):
+        for attr in dir(mod):
+            if attr.endswith("_SQL") and not attr.endswith("_CTE"):
+                name = attr[: -len("_SQL")].lower()
+                fn = getattr(mod, name, None)
+                if callable(fn) and name not in PYTHON_JOBS | WRITING_JOBS:
+                    out.append(pytest.param(fn, id=name))
+    return out
+
+
+@pytest.mark.parametrize("job", _native_jobs())
 def test_native_jobs_stay_in_the_jvm(spark, sf_small, job):
     p = plan(job(spark, sf_small))
     assert "Python" not in p and "ArrowEvalPython" not in p
