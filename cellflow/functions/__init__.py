@@ -1,0 +1 @@
+"""Column expressions (text parsing, byte codecs) and shipping of Python callbacks to executors."""

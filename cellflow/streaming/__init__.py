@@ -1,0 +1 @@
+"""Structured Streaming jobs over folders that receive files."""
