@@ -337,9 +337,9 @@ def _checked_cells(changes: DataFrame) -> DataFrame:
 def _unchecked_summary(free: DataFrame) -> DataFrame:
     """Per cell: the last put, then the increments and appends that follow it.
 
-    ``(row_key, family, qualifier, p_seq, p_val, n_inc, inc_sum, apps, last_seq)``; every
-    part is an aggregate with map-side combining, and only appends are gathered (they
-    form the output value).  Replayed copies are dropped by ``seq`` first.
+    ``(row_key, family, qualifier, p_seq, p_val, n_inc, inc_sum, first_inc, apps, last_seq)``
+    per cell.  Every part is an aggregate with map-side combining, and only appends are
+    gathered (they form the output value).  Replayed copies are dropped by ``seq`` first.
     """
     puts = free.where(F.col("op") == "put").groupBy(*CELL_KEY).agg(
         F.max("seq").alias("p_seq"), F.max_by("value", "seq").alias("p_val"))
@@ -353,6 +353,7 @@ def _unchecked_summary(free: DataFrame) -> DataFrame:
     ops = after.groupBy(*CELL_KEY).agg(
         F.count(F.when(is_inc, 1)).alias("n_inc"),
         F.sum(F.when(is_inc, bytes_to_long("value"))).alias("inc_sum"),
+        F.min(F.when(is_inc, F.col("seq"))).alias("first_inc"),
         F.array_sort(F.collect_list(F.when(~is_inc, F.struct("seq", "value")))).alias("apps"),
         F.max("seq").alias("last_seq"),
     )
@@ -364,12 +365,12 @@ def apply_log(cells: DataFrame, changes: DataFrame) -> DataFrame:
     qualifier, ts, value)`` with ``ts`` the seq of the last change applied to the cell.
 
     Cells that no conditional put reads or writes are computed set-based: the
-    last put (if any) gives the starting value, then either only increments
-    follow (their sum is added when the value is a counter, i.e. absent or 8
-    bytes) or only appends follow (concatenated in seq order).  A hot counter
-    is therefore summed with map-side combining.  Cells mixing appends and
-    increments after their last put, and cells linked by conditional puts,
-    go through the ordered fold.
+    last put (if any) gives the starting value, then the increments that
+    follow are summed (added when the value is a counter, i.e. absent or 8
+    bytes) and the appends concatenated in seq order; when both follow, only
+    the increments inside the window where the value is 8 bytes long apply.
+    A hot counter is therefore summed with map-side combining.  Only cells
+    linked by conditional puts go through the ordered fold.
     """
     valid = changes.select(*CHANGE_COLUMNS)
     checked = _checked_cells(valid).withColumn("_chk", F.lit(True))
@@ -379,9 +380,11 @@ def apply_log(cells: DataFrame, changes: DataFrame) -> DataFrame:
     free = flagged.where(F.col("_chk").isNull()).drop("_chk")
 
     summary = _unchecked_summary(free).checkpoint(eager=True)
-    mixed = summary.where((F.coalesce("n_inc", F.lit(0)) > 0) & (F.size(F.coalesce("apps", F.array())) > 0))
-    simple = summary.join(mixed.select(*CELL_KEY), CELL_KEY, "left_anti")
-    base = current_cells(cells.join(simple.select(*CELL_KEY), CELL_KEY, "left_semi")).select(
+    is_mixed = (F.coalesce("n_inc", F.lit(0)) > 0) & (F.size(F.coalesce("apps", F.array())) > 0)
+    mixed = summary.where(is_mixed)
+    simple = summary.where(~is_mixed)
+    touched = summary.select(*CELL_KEY)
+    base = current_cells(cells.join(touched, CELL_KEY, "left_semi")).select(
         *CELL_KEY, F.col("value").alias("b_val"))
     s = simple.join(base, CELL_KEY, "left").withColumn("v0", F.coalesce("p_val", "b_val"))
     n_inc = F.coalesce("n_inc", F.lit(0))
@@ -398,8 +401,58 @@ def apply_log(cells: DataFrame, changes: DataFrame) -> DataFrame:
         F.greatest(F.coalesce("p_seq", F.lit(None).cast("long")), F.col("last_seq")))
     closed = s.where(~((n_inc > 0) & ~counter & F.col("p_seq").isNull())).select(
         *CELL_KEY, version.alias("ts"), value.alias("value"))
+    return closed.unionByName(_mixed_cells(mixed, base, free)).unionByName(
+        _fold_checked(cells, flagged))
 
-    to_fold = flagged.where(F.col("_chk").isNotNull()).drop("_chk").unionByName(
-        free.join(mixed.select(*CELL_KEY), CELL_KEY, "left_semi"))
-    folded, _ = ordered_apply(cells, to_fold)
-    return closed.unionByName(folded)
+
+def _mixed_cells(mixed: DataFrame, base: DataFrame, free: DataFrame) -> DataFrame:
+    """Cells with both appends and increments after their last put, computed set-based.
+
+    Appends only grow a value and increments keep it at 8 bytes, so the
+    increments that apply are exactly those whose seq falls in the one window
+    during which the value is 8 bytes long.  The window is found by folding
+    over the cell's appends (gathered anyway: they form the value); the
+    increments in it are summed with map-side combining and added to the
+    first 8 bytes, which are the value at that time.
+    """
+    m = mixed.join(base, CELL_KEY, "left").withColumn("v0", F.coalesce("p_val", "b_val"))
+    first_app = F.element_at("apps", 1)["seq"]
+    start = F.when(F.col("v0").isNotNull(), F.col("v0")).when(
+        F.col("first_inc") < first_app, F.lit(bytearray(8))).otherwise(F.lit(bytearray(b"")))
+    m = m.withColumn("_start", start)
+    length0 = F.octet_length("_start")
+    init = F.struct(length0.cast("long").alias("cum"),
+                    F.when(length0 == 8, F.lit(LONG_MIN)).cast("long").alias("lo"),
+                    F.lit(None).cast("long").alias("hi"))
+
+    def step(acc, x):
+        grow = F.octet_length(x["value"]).cast("long")
+        cum = acc["cum"] + grow
+        hi = F.when(acc["hi"].isNull() & acc["lo"].isNotNull() & (grow > 0), x["seq"]).otherwise(acc["hi"])
+        lo = F.when(acc["lo"].isNull() & (cum == 8), x["seq"]).otherwise(acc["lo"])
+        return F.struct(cum.alias("cum"), lo.alias("lo"), hi.alias("hi"))
+
+    m = m.withColumn("_win", F.aggregate("apps", init, step))
+    # One row per mixed cell with a window: only these cells' increments are read again.
+    bounds = m.where(F.col("_win.lo").isNotNull()).select(
+        *CELL_KEY, "p_seq", F.col("_win.lo").alias("lo"), F.col("_win.hi").alias("hi"))
+    in_window = (
+        free.where(F.col("op") == "increment").join(bounds, CELL_KEY)
+        .where((F.col("p_seq").isNull() | (F.col("seq") > F.col("p_seq")))
+               & (F.col("seq") > F.col("lo")) & (F.col("hi").isNull() | (F.col("seq") < F.col("hi"))))
+        .dropDuplicates(["seq"])
+        .groupBy(*CELL_KEY)
+        .agg(F.sum(bytes_to_long("value")).alias("w_sum"), F.max("seq").alias("w_seq"))
+    )
+    full = F.concat("_start", F.aggregate("apps", F.lit(bytearray(b"")), lambda acc, x: F.concat(acc, x["value"])))
+    bumped = F.concat(long_to_bytes(bytes_to_long(F.substring(full, 1, 8)) + F.col("w_sum")),
+                      F.substring(full, 9, F.octet_length(full)))
+    value = F.when(F.col("w_sum").isNotNull(), bumped).otherwise(full)
+    version = F.greatest(F.col("p_seq"), F.element_at("apps", -1)["seq"], F.col("w_seq"))
+    return m.join(in_window, CELL_KEY, "left").select(*CELL_KEY, version.alias("ts"), value.alias("value"))
+
+
+def _fold_checked(cells: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Cells linked by conditional puts, folded in seq order."""
+    folded, _ = ordered_apply(cells, flagged.where(F.col("_chk").isNotNull()).drop("_chk"))
+    return folded

@@ -1,9 +1,14 @@
 """Ordered conditional changes checked against a plain sequential model of the log."""
 
+from collections import namedtuple
+
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from cellflow.plans import mutation_log
+from cellflow.plans.mutation_log import applied_table
 
 OPS = ("put", "check_put", "append", "increment")
 
@@ -89,3 +94,35 @@ def test_apply_change_log(spark, data):
     got = {(r.row_key, r.family, r.qualifier): bytes(r.value)
            for r in mutation_log.apply_change_log(spark, data).collect()}
     assert got == state
+
+
+# Random logs built by the test: puts, appends and increments on a few cells, with replayed copies.
+Change = namedtuple("Change", "seq op row_key family qualifier value check_family check_qualifier check_op check_value")
+CELLS_SCHEMA = "row_key string, family string, qualifier string, ts long, value binary"
+CHANGES_SCHEMA = ("seq long, op string, row_key string, family string, qualifier string, value binary, "
+                  "check_family string, check_qualifier string, check_op string, check_value binary")
+
+TARGET = st.tuples(st.sampled_from(["r1", "r2"]), st.sampled_from(["a", "b"]))
+OP = st.one_of(
+    st.tuples(st.just("put"), st.binary(max_size=9)),
+    st.tuples(st.just("append"), st.binary(max_size=4)),
+    st.tuples(st.just("increment"), st.integers(min_value=-1000, max_value=1000).map(
+        lambda n: n.to_bytes(8, "big", signed=True))),
+)
+BASE = st.dictionaries(TARGET, st.binary(max_size=9), max_size=4)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(BASE, st.lists(st.tuples(TARGET, OP, st.booleans()), max_size=14))
+def test_random_logs_match_sequential_model(spark, base, log):
+    cells = [(rk, "f", q, 1, v) for (rk, q), v in base.items()]
+    changes = []
+    for i, ((rk, q), (op, value), replay) in enumerate(log, start=1):
+        row = Change(i, op, rk, "f", q, value, None, None, None, None)
+        changes.extend([row, row] if replay else [row])
+    state = {(rk, "f", q): v for (rk, q), v in base.items()}
+    _run(state, [c for i, c in enumerate(changes) if i == 0 or changes[i - 1].seq != c.seq])
+    got_df = applied_table(spark.createDataFrame(cells, CELLS_SCHEMA),
+                           spark.createDataFrame([tuple(c) for c in changes], CHANGES_SCHEMA))
+    got = {(r.row_key, r.family, r.qualifier): bytes(r.value) for r in got_df.collect()}
+    assert got == state
