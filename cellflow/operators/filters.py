@@ -119,12 +119,13 @@ def row_filter_by_column(cells: DataFrame, family: str, qualifier: str, test: Co
     col_cells = current_cells(
         cells.where((F.col("family") == family) & (F.col("qualifier") == qualifier))
     )
-    cur = current_cells(cells)
+    # Whole rows are kept or dropped, so raw versions are filtered by row key first;
+    # the version pick then reuses the join's partitioning by row key.
     if keep_missing:
         failing = col_cells.where(~F.coalesce(test, F.lit(False))).select("row_key")
-        return cur.join(failing, "row_key", "left_anti")
+        return current_cells(cells.join(failing, "row_key", "left_anti"))
     passing = col_cells.where(test).select("row_key")
-    return cur.join(passing, "row_key", "left_semi")
+    return current_cells(cells.join(passing, "row_key", "left_semi"))
 
 
 def _coordinates(family: str | None, qualifier: str | None) -> Column | None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cellflow.functions.bytes import decode_utf8
 from cellflow.functions.text import parse_decimal
-from cellflow.operators.cells import column_values, current_cells
+from cellflow.operators.cells import column_values
 
 INDEX_COLUMNS = ["index_value", "row_key"]
 STATISTICS = ("max", "min", "avg")
@@ -56,12 +56,12 @@ def index_lookup(index: DataFrame, cells: DataFrame, values: Iterable[str]) -> D
     """Current cells of every row indexed under one of ``values`` (compared exactly)."""
     values = list(values)
     hits = index.where(F.col("index_value").isin(values))
-    # Only the rows named by the index are aggregated: raw versions are first
-    # semi-joined with the hit keys, then the newest version is picked.
-    rows = current_cells(cells.join(hits.select("row_key"), "row_key", "left_semi"))
-    return hits.join(rows, "row_key").select(
-        "index_value", "row_key", "family", "qualifier", "ts", "value"
-    )
+    # Only the rows named by the index are aggregated: raw versions are joined
+    # with the hits on row_key, then the newest version is picked per cell.
+    rows = hits.select("index_value", "row_key").join(cells, "row_key")
+    return rows.groupBy("index_value", "row_key", "family", "qualifier").agg(
+        F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value")
+    ).select("index_value", "row_key", "family", "qualifier", "ts", "value")
 
 
 def scores_through_index(index: DataFrame, cells: DataFrame, family: str, qualifier: str) -> DataFrame:
