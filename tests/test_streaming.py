@@ -89,3 +89,34 @@ def test_late_and_replayed_puts(spark, root):
     SJ.batch_puts(spark.createDataFrame(first, CHANGES)).write.mode("overwrite").parquet(
         f"{root}/out/table/batch_id=0")
     assert SJ.merged_table(spark, cells, f"{root}/out").orderBy("row_key").collect() == before
+
+
+def test_cell_upsert_resumes_from_checkpoint(spark, root):
+    cells = spark.createDataFrame([("r1", "f", "a", 0, b"old"), ("r2", "f", "a", 0, b"keep")],
+                                  "row_key string, family string, qualifier string, ts long, value binary")
+    batches = [
+        [(1, "put", "r1", "f", "a", b"one", None, None, None, None)],
+        [(4, "put", "r1", "f", "a", b"four", None, None, None, None)],
+        # Arrives after the restart, late: its seq is smaller than one already applied.
+        [(2, "put", "r1", "f", "a", b"two", None, None, None, None),
+         (3, "put", "r3", "f", "b", b"new", None, None, None, None)],
+    ]
+    base = time.time() - 60
+
+    def drop(i):
+        path = f"{root}/in/b{i}"
+        spark.createDataFrame(batches[i], CHANGES).coalesce(1).write.parquet(path)
+        for name in os.listdir(path):
+            os.utime(os.path.join(path, name), (base + i, base + i))
+
+    for i in range(2):
+        drop(i)
+    SJ.run_to_end(SJ.start_cell_upsert(SJ.file_stream(spark, f"{root}/in", CHANGES), f"{root}/out",
+                                       f"{root}/ckpt", trigger=NOW))
+    drop(2)
+    SJ.run_to_end(SJ.start_cell_upsert(SJ.file_stream(spark, f"{root}/in", CHANGES), f"{root}/out",
+                                       f"{root}/ckpt", trigger=NOW))
+    batch_ids = sorted({r.batch_id for r in spark.read.parquet(f"{root}/out/table").select("batch_id").collect()})
+    assert batch_ids == [0, 1, 2]
+    table = {(r.row_key, r.qualifier): bytes(r.value) for r in SJ.merged_table(spark, cells, f"{root}/out").collect()}
+    assert table == {("r1", "a"): b"four", ("r2", "a"): b"keep", ("r3", "b"): b"new"}
