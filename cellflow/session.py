@@ -8,11 +8,10 @@ happens in local test sessions.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -47,10 +46,16 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a local one only if none is set."""
+    """Return the session's checkpoint folder.
+
+    A local session without the setting gets a temporary folder.  On a cluster
+    such a folder would exist on one machine only, so the setting is required.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not is_local(sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="cellflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if not sc.getCheckpointDir():
@@ -58,15 +63,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or current
 
 
+def is_local(master: str) -> bool:
+    """Whether driver and executors are one process (``local``, ``local[8]``, not ``local-cluster``)."""
+    return master == "local" or master.startswith("local[")
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one job run, below the shared checkpoint folder."""
+    """A fresh path for one job run, below the shared checkpoint folder; writers create it."""
     base = ensure_checkpoint_dir(spark)
-    path = f"{base.rstrip('/')}/cellflow-{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{base.rstrip('/')}/cellflow-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to the shared work folder and read it back.
+
+    Later stages then neither recompute it nor depend on the executors that
+    made it, and read only the columns they use.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def local_path(path: str) -> str:
