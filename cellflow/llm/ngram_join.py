@@ -262,7 +262,9 @@ def _verify(source: DataFrame, groups: DataFrame, members: DataFrame, width: int
         F.sequence(F.lit(0), F.col("before") - 1), lambda p: tasks(band - 1, p, band, part, 1)))
     copies = members.where("rep = id").groupBy("rep").agg(F.max("copies").alias("copies"))
     placed = placed.join(copies, "rep").select("rep", "group", "copies", F.concat(own, up, down).alias("tasks"))
-    work = source.where("text is not null").join(stored(placed, "comparison-plan"), F.col("id") == F.col("rep")) \
+    # The plan grows with the corpus, so it is never broadcast, whatever its size here.
+    work = source.where("text is not null") \
+        .join(stored(placed, "comparison-plan").hint("merge"), F.col("id") == F.col("rep")) \
         .select("rep", "group", "copies", "text", F.explode("tasks").alias("task")) \
         .select("group", "task.*", "rep", "copies", "text")
     key = ["group", "low_band", "low_part", "high_band", "high_part"]
