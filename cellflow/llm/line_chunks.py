@@ -44,7 +44,7 @@ def drop_repeated_chunks(docs: DataFrame, min_lines: int = 2, min_words: int = 5
     per_doc = chunks.groupBy("id", "mark").agg(F.sort_array(F.collect_list(
         F.struct("start", "end", "chunk", "first"))).alias("chunks"))
     found = stored(
-        keyed.alias("d").join(per_doc.alias("c"), F.col("d.id").eqNullSafe(F.col("c.id"))
+        keyed.alias("d").join(per_doc.alias("c").hint("merge"), F.col("d.id").eqNullSafe(F.col("c.id"))
                               & (F.col("d.mark") == F.col("c.mark")), "left")
         .select("d.row", "d.id", "d.mark", "c.chunks"), "documents-with-chunks")
 

@@ -241,5 +241,5 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataF
     taken = mix_sources(docs, id_col=id_col, **options).groupBy(id_col).agg(F.max("copies").alias("copies")) \
         .where("copies > 0").select(F.col(id_col).alias("key"), "copies")
     rows = docs.select(F.col(id_col).alias("key"), F.struct("*").alias("row"))
-    return rows.alias("d").join(taken.alias("t"), F.col("d.key").eqNullSafe(F.col("t.key"))) \
+    return rows.alias("d").join(taken.alias("t").hint("merge"), F.col("d.key").eqNullSafe(F.col("t.key"))) \
         .select("d.row", F.explode(F.sequence(F.lit(1), F.col("t.copies"))).alias("copy")).select("row.*")

@@ -98,7 +98,7 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFra
     groups = stored(near_duplicates(docs, id_col, **options).select(F.col(id_col).alias("key"), "component_id"),
                     "duplicate-groups")
     extra = stored(groups.where(F.col("key") != F.col("component_id")).select("key").distinct(), "duplicate-ids")
-    kept = docs.join(extra, F.col(id_col) == F.col("key"), "left_anti")
+    kept = docs.join(extra.hint("merge"), F.col(id_col) == F.col("key"), "left_anti")
     if groups.where("key is not null").groupBy("key").count().where("count > 1").isEmpty():
         return kept
     return kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]).unionByName(kept.where(F.col(id_col).isNull()))
