@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from cellflow.operators.ordering import with_position
 from cellflow.session import stored
 
-DOCS_PER_GROUP = 20_000
+DOCS_PER_GROUP = 2_000
 FAN_IN = 100
 #: A group holds back its shortest documents: so many, and so many times the words of its longest.
 HELD_BACK, HELD_WORDS = 12, 4
