@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,47 +30,62 @@ SLACK = 0.005
 ITEMS_PER_TASK = 50_000
 #: Tasks of one round whose rest meets in one task of the next.
 FAN_IN = 8
-CACHED_WORDS = 1_000_000
+#: Distinct parts of words whose ids a task remembers.
+CACHED_PARTS = 400_000
+#: Bytes of text that are tokenized and packed at a time.
+BUFFER_BYTES = 8 << 20
+#: Letters of ASCII and Latin-1, whose lower case is one letter each, then common signs.
+LETTERS_THEN_SIGNS = r"^(?P<letters>[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{FF}]+)(?P<signs>[.,!?;:%*#$&|)]*)$"
 PIECES = "id long, piece int, start long, length int, tokens binary, bin long, offset int, fill int"
 
 
 class WordTokenizer:
-    """Token ids of whole texts, with each distinct word tokenized once per task.
+    """Token ids of whole texts, with each distinct run of letters tokenized once per task.
 
-    Valid for tokenizers that drop white space and never join tokens across it;
-    ``check`` compares a text with the plain result and raises where that fails.
+    Valid for tokenizers that drop white space, fold case and never join letters
+    with other characters; ``check`` compares a text with the plain result and
+    raises where that fails.
     """
 
     def __init__(self, definition: str):
         self.plain = Tokenizer.from_str(definition)
-        self.cache: dict[str, bytes] = {}
+        self.cache: dict[str, bytes] = {"": b""}
 
     def check(self, text: str) -> None:
         ids, _ = self.encode(pa.array([text]))
         if ids.tolist() != self.plain.encode(text, add_special_tokens=False).ids:
-            raise ValueError("this tokenizer looks across white space; its words can't be tokenized one by one")
+            raise ValueError("this tokenizer looks across words or at capitals; its words can't be tokenized apart")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and how many each text has."""
         words = Words(texts)
-        distinct = words.distinct.to_pylist()
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-        new = [w for w in distinct if w not in self.cache]
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            for word, coded in zip(part, self.plain.encode_batch_fast(part, add_special_tokens=False)):
-                self.cache[word] = np.array(coded.ids, "<u4").tobytes()
-        known = [self.cache[w] for w in distinct]
-        pool = np.frombuffer(b"".join(known), "<u4")
-        size = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        first = np.cumsum(size) - size
-        lengths = size[words.code]
+        # Most words are letters and then punctuation: two parts that return in many words.
+        split = pc.extract_regex(words.distinct, LETTERS_THEN_SIGNS)
+        letters = pc.if_else(pc.is_valid(split), pc.utf8_lower(pc.struct_field(split, [0])), words.distinct)
+        signs = pc.fill_null(pc.struct_field(split, [1]), "")
+        parts = pa.concat_arrays([letters, signs]).dictionary_encode()
+        pool, first, size = self.tokens(parts.dictionary.to_pylist())
+        code = parts.indices.to_numpy().reshape(2, -1).T[words.code].ravel()
+        lengths = size[code]
         ends = np.cumsum(lengths)
         total = int(ends[-1]) if len(ends) else 0
-        ids = pool[np.repeat(first[words.code] - ends + lengths, lengths) + np.arange(total)]
+        place = np.repeat(first[code] - ends + lengths, lengths)
+        place += np.arange(total)
         per_text = np.concatenate([[0], ends])
-        return ids, per_text[words.ends] - per_text[words.starts]
+        return pool[place], per_text[2 * words.ends] - per_text[2 * words.starts]
+
+    def tokens(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all parts in one array, and where each part's begin and how many they are."""
+        if len(self.cache) > CACHED_PARTS:
+            self.cache = {"": b""}
+        new = [p for p in parts if p not in self.cache]
+        for start in range(0, len(new), 10_000):
+            some = new[start:start + 10_000]
+            for part, coded in zip(some, self.plain.encode_batch_fast(some, add_special_tokens=False)):
+                self.cache[part] = np.array(coded.ids, "<u4").tobytes()
+        known = [self.cache[p] for p in parts]
+        size = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        return np.frombuffer(b"".join(known), "<u4"), np.cumsum(size) - size, size
 
 
 def best_fit(lengths: Sequence[int], capacity: int) -> list[list[int]]:
@@ -117,7 +133,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition)
         base, made = TaskContext.get().partitionId() << 33, 0
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=BUFFER_BYTES):
             ids, counts = tokenizer.encode(part.column("text"))
             pieces = _pieces(ids, counts, capacity, end_id)
             bins = best_fit([len(p[3]) // 4 for p in pieces], capacity)
