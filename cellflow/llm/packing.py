@@ -10,7 +10,9 @@
 
 from __future__ import annotations
 
+import json
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -31,11 +33,12 @@ ITEMS_PER_TASK = 50_000
 #: Tasks of one round whose rest meets in one task of the next.
 FAN_IN = 8
 #: Distinct parts of words whose ids a task remembers.
-CACHED_PARTS = 400_000
+CACHED_PARTS = 600_000
 #: Bytes of text that are tokenized and packed at a time.
 BUFFER_BYTES = 8 << 20
 #: Letters of ASCII and Latin-1, whose lower case is one letter each, then common signs.
 LETTERS_THEN_SIGNS = r"^(?P<letters>[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{FF}]+)(?P<signs>[.,!?;:%*#$&|)]*)$"
+LOWER_LETTERS = r"^[a-z\x{DF}-\x{F6}\x{F8}-\x{FF}]+$"
 PIECES = "id long, piece int, start long, length int, tokens binary, bin long, offset int, fill int"
 
 
@@ -49,6 +52,7 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         self.plain = Tokenizer.from_str(definition)
+        self.letters = letters_only(definition)
         self.cache: dict[str, bytes] = {"": b""}
 
     def check(self, text: str) -> None:
@@ -64,28 +68,46 @@ class WordTokenizer:
         letters = pc.if_else(pc.is_valid(split), pc.utf8_lower(pc.struct_field(split, [0])), words.distinct)
         signs = pc.fill_null(pc.struct_field(split, [1]), "")
         parts = pa.concat_arrays([letters, signs]).dictionary_encode()
-        pool, first, size = self.tokens(parts.dictionary.to_pylist())
+        pool, first, size = self.tokens(parts.dictionary)
         code = parts.indices.to_numpy().reshape(2, -1).T[words.code].ravel()
         lengths = size[code]
-        ends = np.cumsum(lengths)
+        ends = np.cumsum(lengths, dtype=np.int32)  # a slice of text has far fewer ids
         total = int(ends[-1]) if len(ends) else 0
         place = np.repeat(first[code] - ends + lengths, lengths)
-        place += np.arange(total)
+        place += np.arange(total, dtype=np.int32)
         per_text = np.concatenate([[0], ends])
         return pool[place], per_text[2 * words.ends] - per_text[2 * words.starts]
 
-    def tokens(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def tokens(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all parts in one array, and where each part's begin and how many they are."""
         if len(self.cache) > CACHED_PARTS:
             self.cache = {"": b""}
-        new = [p for p in parts if p not in self.cache]
-        for start in range(0, len(new), 10_000):
-            some = new[start:start + 10_000]
-            for part, coded in zip(some, self.plain.encode_batch_fast(some, add_special_tokens=False)):
-                self.cache[part] = np.array(coded.ids, "<u4").tobytes()
-        known = [self.cache[p] for p in parts]
-        size = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        return np.frombuffer(b"".join(known), "<u4"), np.cumsum(size) - size, size
+        names, cache = parts.to_pylist(), self.cache
+        simple = pc.match_substring_regex(parts, LOWER_LETTERS).to_pylist()
+        new = [(p, s) for p, s in zip(names, simple) if p not in cache]
+        other = [p for p, s in new if not s]
+        for part, coded in zip(other, self.plain.encode_batch_fast(other, add_special_tokens=False)):
+            cache[part] = array("I", coded.ids).tobytes()
+        letters = [p for p, s in new if s]
+        for start in range(0, len(letters), 1000):
+            # One text of many words costs less than many texts; word numbers tell their ids apart.
+            some = letters[start:start + 1000]
+            coded = self.letters.encode_batch([" ".join(some)], add_special_tokens=False)[0]
+            data = array("I", coded.ids).tobytes()
+            ends = np.cumsum(np.bincount(coded.word_ids, minlength=len(some)) * 4).tolist()
+            cache.update(zip(some, map(data.__getitem__, map(slice, [0, *ends], ends))))
+        known = [cache[p] for p in names]
+        size = np.fromiter(map(len, known), np.int32, len(known)) // 4
+        return np.frombuffer(b"".join(known), np.uint32), np.cumsum(size, dtype=np.int32) - size, size
+
+
+def letters_only(definition: str) -> Tokenizer:
+    """The tokenizer for lower-case letters and blanks, without the steps that change or split nothing there."""
+    rules = json.loads(definition)
+    steps = (rules.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    rules |= {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "WhitespaceSplit"}, *(s for s in steps if s["type"] == "ByteLevel")]}}
+    return Tokenizer.from_str(json.dumps(rules))
 
 
 def best_fit(lengths: Sequence[int], capacity: int) -> list[list[int]]:
@@ -127,7 +149,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         definition = f.read()
-    WordTokenizer(definition).check("It's naïve, isn't it?\n\tYES -- 12 o'clock!")
+    WordTokenizer(definition).check("It's naïve, isn't it?\n\tYES -- 12 o'clock! Größe; ÇA, señor... 100% unbelievably")
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
