@@ -138,7 +138,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text_col: str = "text", lab
     """
     marks = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(on).alias("key")).agg(
         F.max(label_col).cast("int").alias("label"))
-    marked = stored(docs.select(F.col(on).alias("key"), F.col(text_col).alias("text")).join(marks, "key")
+    marked = stored(docs.select(F.col(on).alias("key"), F.col(text_col).alias("text")).join(marks.hint("merge"), "key")
                     .select("text", "label"), "toxicity-training")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
