@@ -13,22 +13,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def reduce_sum(df: DataFrame, value: str, alias: str = "total") -> DataFrame:
+def _total(value: str, rest: str | None) -> Column:
+    """Sum as a double; ``rest`` is a second column whose values belong to the same sum."""
+    total = F.sum(value).cast("double")
+    return total if rest is None else F.coalesce(total + F.sum(rest), total, F.sum(rest))
+
+
+def _count(value: str, rest: str | None) -> Column:
+    return F.count(value) if rest is None else F.count(value) + F.count(rest)
+
+
+def reduce_sum(df: DataFrame, value: str, alias: str = "total", rest: str | None = None) -> DataFrame:
     """Sum of a column; null on empty input."""
-    return df.agg(F.sum(value).cast("double").alias(alias))
+    return df.agg(_total(value, rest).alias(alias))
 
 
-def fold_sum(df: DataFrame, value: str, zero: float = 0.0, alias: str = "total") -> DataFrame:
+def fold_sum(df: DataFrame, value: str, zero: float = 0.0, alias: str = "total", rest: str | None = None) -> DataFrame:
     """``zero`` plus the sum of a column; ``zero`` is applied exactly once."""
-    return df.agg((F.lit(zero).cast("double") + F.coalesce(F.sum(value).cast("double"), F.lit(0.0)))
-                  .alias(alias))
+    return df.agg((F.lit(zero).cast("double") + F.coalesce(_total(value, rest), F.lit(0.0))).alias(alias))
 
 
-def global_mean(df: DataFrame, value: str) -> DataFrame:
+def global_mean(df: DataFrame, value: str, rest: str | None = None) -> DataFrame:
     """Sum, count and mean in one pass; sum and mean null when there are no values."""
     return df.agg(
-        F.sum(value).cast("double").alias("total"),
-        F.count(value).alias("n"),
+        _total(value, rest).alias("total"),
+        _count(value, rest).alias("n"),
     ).select("total", "n", (F.col("total") / F.col("n")).alias("mean"))
 
 
@@ -58,11 +67,12 @@ def concat_by_key(df: DataFrame, key: str, value: str, order: Sequence[str], sep
     return df.groupBy(key).agg(*aggs)
 
 
-def combine_by_key(df: DataFrame, source: str, key: str, value: str) -> DataFrame:
+def combine_by_key(df: DataFrame, source: str, key: str, value: str, rest: str | None = None) -> DataFrame:
     """Partial (sum, count) per source and key, merged across sources into totals and means."""
-    partial = df.groupBy(source, key).agg(F.sum(value).alias("_s"), F.count(value).alias("_n"))
+    partial = df.groupBy(source, key).agg(F.sum(value).alias("_s"), _count(value, rest).alias("_n"),
+                                          (F.lit(None).cast("double") if rest is None else F.sum(rest)).alias("_r"))
     return partial.groupBy(key).agg(
-        F.sum("_s").cast("double").alias("total"), F.sum("_n").cast("long").alias("n")
+        _total("_s", None if rest is None else "_r").alias("total"), F.sum("_n").cast("long").alias("n")
     ).select(key, "total", "n", (F.col("total") / F.col("n")).alias("mean"))
 
 

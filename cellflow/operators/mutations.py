@@ -105,22 +105,21 @@ def changes_contain(changes: DataFrame, family: str, qualifier: str, value: byte
 def append(cells: DataFrame, changes: DataFrame) -> DataFrame:
     """Cells with at least one append: current bytes (empty if absent) + suffixes in ``seq`` order.
 
-    Stored versions and appends meet in one aggregation keyed by cell;
-    replayed copies collapse inside the group (they are identical).
+    Replayed copies go first, by ``seq``.  Stored versions and appends then meet in
+    one aggregation keyed by cell, which joins the suffixes once, in order.
     """
     apps = changes.where((F.col("op") == "append") & F.col("row_key").isNotNull()
                          & F.col("family").isNotNull() & F.col("qualifier").isNotNull()
-                         & F.col("value").isNotNull())
+                         & F.col("value").isNotNull()).dropDuplicates([*CELL_KEY, "seq"])
     both = cells.select(*CELL_KEY, F.col("ts"), F.col("value"), F.lit(None).cast("long").alias("seq")) \
         .unionByName(apps.select(*CELL_KEY, F.lit(None).cast("long").alias("ts"), "value", "seq"))
     grouped = both.groupBy(*CELL_KEY).agg(
         F.max_by(F.when(F.col("seq").isNull(), F.col("value")), F.col("ts")).alias("_cur"),
-        F.array_sort(F.array_distinct(F.collect_list(
-            F.when(F.col("seq").isNotNull(), F.struct("seq", "value"))))).alias("_apps"),
-    ).where(F.size("_apps") > 0)
-    suffix = F.aggregate("_apps", F.lit(bytearray(b"")), lambda acc, x: F.concat(acc, x["value"]))
-    return grouped.select(*CELL_KEY, F.concat(F.coalesce("_cur", F.lit(bytearray(b""))), suffix).alias("value"),
-                          F.element_at("_apps", -1)["seq"].alias("ts"))
+        F.expr("listagg(IF(seq IS NULL, NULL, value)) WITHIN GROUP (ORDER BY seq)").alias("_suffix"),
+        F.max("seq").alias("_seq"),
+    ).where(F.col("_seq").isNotNull())
+    return grouped.select(*CELL_KEY, F.concat(F.coalesce("_cur", F.lit(bytearray(b""))), "_suffix").alias("value"),
+                          F.col("_seq").alias("ts"))
 
 
 def increment(cells: DataFrame, changes: DataFrame) -> DataFrame:

@@ -12,13 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def inner_join(a: DataFrame, b: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Every pair of rows with equal keys; repeated keys multiply."""
-    return a.join(b, on, how)
+def inner_join(a: DataFrame, b: DataFrame, on: str | list[str]) -> DataFrame:
+    """Every pair of rows with equal keys; repeated keys multiply, null keys match nothing.
 
-
-def left_join(a: DataFrame, b: DataFrame, on) -> DataFrame:
-    return a.join(b, on, "left")
+    Keys are compared null-safe after nulls are gone.  That gives the same rows,
+    but both sides are shuffled for this join even if one is already grouped by
+    the key, and only then can adaptive execution split a hot key.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    known = a.dropna(subset=keys)
+    other = b.withColumnsRenamed({k: f"_other_{k}" for k in keys})
+    same = [known[k].eqNullSafe(other[f"_other_{k}"]) for k in keys]
+    return known.join(other, same, "inner").drop(*(f"_other_{k}" for k in keys))
 
 
 def left_join_skewed_right(a: DataFrame, b: DataFrame, on: list[str]) -> DataFrame:
@@ -29,7 +34,7 @@ def left_join_skewed_right(a: DataFrame, b: DataFrame, on: list[str]) -> DataFra
     built as the inner join plus the rows of ``a`` without a match (an anti
     join against ``b``'s distinct keys, which are combined before the shuffle).
     """
-    matched = a.join(b, on, "inner")
+    matched = inner_join(a, b, on)
     unmatched = a.join(b.select(*on).distinct(), on, "left_anti")
     for f in b.schema.fields:
         if f.name not in on:
@@ -37,21 +42,17 @@ def left_join_skewed_right(a: DataFrame, b: DataFrame, on: list[str]) -> DataFra
     return matched.unionByName(unmatched)
 
 
-def right_join(a: DataFrame, b: DataFrame, on) -> DataFrame:
-    return a.join(b, on, "right")
+def right_join(a: DataFrame, b: DataFrame, a_key: str, b_key: str) -> DataFrame:
+    """Every row of ``b`` with its match in ``a``; ``a_key`` must not hold nulls.
 
+    The null-safe comparison lets a hot key of ``b`` be split, as in ``inner_join``.
+    """
+    return a.join(b, a[a_key].eqNullSafe(b[b_key]), "right")
 
-def bounded_cross_join(a: DataFrame, b: DataFrame, max_right_rows: int) -> DataFrame:
-    """Every pair of rows of ``a`` and a small reference list ``b``.
 
-    ``b`` is counted first (reading at most ``max_right_rows + 1`` rows) and
-    broadcast only when it is within the bound; a larger ``b`` is an error
-    rather than a quadratic shuffle.
-    """
-    n = b.limit(max_right_rows + 1).count()
-    if n > max_right_rows:
-        raise ValueError(f"cross join side has more than {max_right_rows} rows")
-    return a.crossJoin(F.broadcast(b))
+def cross_join(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Every pair of rows: meant for reference lists, as the result has the product of both sizes."""
+    return a.crossJoin(b)
 
 
 def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -90,18 +91,11 @@ def subtract(a: DataFrame, b: DataFrame, on: list[str]) -> DataFrame:
     return a.join(keys, cond, "left_anti")
 
 
-def semi_join(a: DataFrame, keys: DataFrame, on) -> DataFrame:
-    return a.join(keys, on, "left_semi")
-
-
 def inline_table(spark, rows, schema: str) -> DataFrame:
     """A table from literal rows (values or pairs)."""
     return spark.createDataFrame(list(rows), schema)
 
 
-def lookup(df: DataFrame, key: str, table: DataFrame, table_key: str, max_rows: int) -> DataFrame:
-    """Left join ``df`` to a small lookup table, broadcast after checking it has at most ``max_rows`` rows."""
-    n = table.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"lookup table has more than {max_rows} rows")
-    return df.join(F.broadcast(table), df[key] == table[table_key], "left").drop(table[table_key])
+def lookup(df: DataFrame, key: str, table: DataFrame, table_key: str) -> DataFrame:
+    """Left join ``df`` to a lookup table; Spark broadcasts it if its size allows."""
+    return df.join(table, df[key] == table[table_key], "left").drop(table[table_key])

@@ -125,7 +125,7 @@ def right_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan with its student's name, null when the student is unknown."""
     s = named_students(spark, data_dir)
     lo = loans(spark, data_dir).select("loan_id", "stu_num", "book_title")
-    j = R.right_join(s, lo, s["row_key"] == lo["stu_num"])
+    j = R.right_join(s, lo, "row_key", "stu_num")
     return j.select("loan_id", "stu_num", "book_title", s["row_key"], s["name"])
 
 
@@ -195,8 +195,8 @@ def group_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 CROSS_JOIN_SQL = """SELECT p.place_id, p.place_name, d.discipline_id, d.title FROM places p CROSS JOIN disciplines d"""
 
 
-def cross_join(spark: SparkSession, data_dir: str, max_rows: int = 100_000) -> DataFrame:
-    """Every place paired with every discipline (two fixed reference lists)."""
+def cross_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place paired with every discipline (two reference lists)."""
     places = read_table(spark, data_dir, "places").select("place_id", "place_name")
     disciplines = read_table(spark, data_dir, "disciplines").select("discipline_id", "title")
-    return R.bounded_cross_join(places, disciplines, max_rows)
+    return R.cross_join(places, disciplines)

@@ -40,7 +40,7 @@ REDUCE_SUM_SQL = f"WITH {VALID_READINGS_CTE} SELECT sum(reading_dec)::DOUBLE AS
 
 def reduce_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of every valid reading; null when there is none."""
-    return AG.reduce_sum(valid_readings(spark, data_dir), "reading_dec")
+    return AG.reduce_sum(valid_readings(spark, data_dir), "reading_dec", rest="reading_rest")
 
 
 FOLD_SUM_SQL = f"WITH {VALID_READINGS_CTE} SELECT 0.0 + coalesce(sum(reading_dec)::DOUBLE, 0.0) AS total FROM v"
@@ -48,7 +48,7 @@ FOLD_SUM_SQL = f"WITH {VALID_READINGS_CTE} SELECT 0.0 + coalesce(sum(reading_dec
 
 def fold_sum(spark: SparkSession, data_dir: str, zero: float = 0.0) -> DataFrame:
     """``zero`` plus the sum of every valid reading, ``zero`` applied once."""
-    return AG.fold_sum(valid_readings(spark, data_dir), "reading_dec", zero)
+    return AG.fold_sum(valid_readings(spark, data_dir), "reading_dec", zero, rest="reading_rest")
 
 
 GLOBAL_MEAN_SQL = f"""WITH {VALID_READINGS_CTE}
@@ -57,7 +57,7 @@ SELECT sum(reading_dec)::DOUBLE AS total, count(*)::BIGINT AS n, sum(reading_dec
 
 def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum, count and mean of all valid readings in one pass."""
-    return AG.global_mean(valid_readings(spark, data_dir), "reading_dec")
+    return AG.global_mean(valid_readings(spark, data_dir), "reading_dec", rest="reading_rest")
 
 
 SORT_BY_KEY_SQL = f"""WITH {VALID_READINGS_CTE}
@@ -145,7 +145,7 @@ SELECT year, sum(s)::DOUBLE AS total, sum(n)::BIGINT AS n, sum(s)::DOUBLE / sum(
 
 def combine_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-file partial (sum, count) per year merged into yearly totals and means."""
-    return AG.combine_by_key(valid_readings(spark, data_dir), "src_file", "year", "reading_dec")
+    return AG.combine_by_key(valid_readings(spark, data_dir), "src_file", "year", "reading_dec", rest="reading_rest")
 
 
 YEARLY_MAX_READING_SQL = f"WITH {VALID_READINGS_CTE} SELECT year, max(reading) AS max_reading FROM v GROUP BY year"

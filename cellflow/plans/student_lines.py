@@ -239,8 +239,8 @@ SELECT src_file, line_no, stu_num, gender,
 
 
 def inline_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Student records labelled through a literal code table used as a broadcast lookup."""
+    """Student records labelled through a literal code table used as a lookup."""
     labels = R.inline_table(spark, GENDER_LABELS, "code string, gender_label string")
     recs = delimited_ingest(spark, data_dir).select("src_file", "line_no", "stu_num", "gender")
-    return R.lookup(recs, "gender", labels, "code", max_rows=1000).select(
+    return R.lookup(recs, "gender", labels, "code").select(
         "src_file", "line_no", "stu_num", "gender", "gender_label")

@@ -38,14 +38,21 @@ def reading_parts(line: str | Column = "line") -> dict[str, Column]:
 
 
 def parse_readings(df: DataFrame, line: str = "line", keep=("src_file", "line_no")) -> DataFrame:
-    """Valid ``year-->reading`` lines: year (int), year_text, reading (double), reading_dec."""
+    """Valid ``year-->reading`` lines: year (int), year_text, reading (double).
+
+    For exact sums, ``reading_dec`` holds readings below a thousand million as
+    decimals; the others, too large to sum that way, are in ``reading_rest`` as doubles.
+    """
     p = reading_parts(line)
+    exact = p["reading_text"].try_cast(READING_DECIMAL)
+    fits = F.coalesce(F.abs(exact) < 1_000_000_000, F.lit(False))
     return df.where(p["valid"]).select(
         *keep,
         p["year_text"].try_cast("int").alias("year"),
         p["year_text"].alias("year_text"),
         p["reading_text"].cast("double").alias("reading"),
-        p["reading_text"].cast(READING_DECIMAL).alias("reading_dec"),
+        F.when(fits, exact).alias("reading_dec"),
+        F.when(~fits, p["reading_text"].cast("double")).alias("reading_rest"),
     )
 
 

@@ -33,24 +33,32 @@ from cellflow.operators.cells import CELL_KEY
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 BATCH_COLUMN = "batch_id"
+NO_AGE_LIMIT = "36500d"
 
 
 # --- sources -------------------------------------------------------------------
 
 def file_stream(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet",
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """Rows of files arriving under ``path`` (sub-folders included), oldest file first."""
+                max_files_per_trigger: int = 1, max_file_age: str = NO_AGE_LIMIT) -> DataFrame:
+    """Rows of files arriving under ``path`` (sub-folders included), oldest file first.
+
+    A file whose time lies more than ``max_file_age`` behind the newest one seen
+    is ignored, and Spark forgets files of that age; by default no file is too late.
+    """
     return (
         spark.readStream.format(fmt).schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", max_file_age)
         .option("recursiveFileLookup", "true")
         .load(path)
     )
 
 
-def text_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Lines of text files arriving under ``path`` as ``(file_name, line)``."""
-    lines = (spark.readStream.format("text").option("maxFilesPerTrigger", max_files_per_trigger).load(path))
+def text_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1,
+                max_file_age: str = NO_AGE_LIMIT) -> DataFrame:
+    """Lines of text files arriving under ``path`` as ``(file_name, line)``; see ``file_stream`` for the age limit."""
+    lines = (spark.readStream.format("text").option("maxFilesPerTrigger", max_files_per_trigger)
+             .option("maxFileAge", max_file_age).load(path))
     return lines.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 

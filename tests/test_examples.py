@@ -12,20 +12,22 @@ from cellflow.operators import mutations as MU
 from cellflow.operators import ordering as OR
 from cellflow.operators import relational as R
 from cellflow.operators import text as TX
-
+from cellflow.sources.lines import parse_readings
 
 
 def L8(n: int) -> bytes:
     return n.to_bytes(8, "big", signed=True)
 
-# Student rows, names and addresses below are made up for the tests.
+
+# Student rows, names and addresses below are made up for the tests; one student has no name.
 STUDENTS = [
-    ("usc_stu_1001", "Yu Yong", "M", 28, "hello word", "hubei"),
-    ("usc_stu_1002", "Ben Ben", "F", 29, "test aaa", "hubei"),
-    ("usc_stu_1003", "Box", "F", 30, "test bbb", "jiangxi"),
-    ("usc_stu_1004", "Joy", "M", 31, "test ccc", "jiangxi"),
-    ("usc_stu_1005", None, "M", 31, "test ccc", "jiangxi"),
-    ("usc_stu_1006", "Ben", "F", 29, "test aaa", "hubei"),
+    ("pupil-21", "Orla Tamblyn", "F", 17, "paints boats", "Quarry Row"),
+    ("pupil-22", "Sixten", "M", 23, "builds kites", "Ferry Lane"),
+    ("pupil-23", "Mabel Tamblyn", "F", 19, "", "Bell Court"),
+    ("pupil-24", None, "M", 41, "reads maps", "Ferry Lane"),
+    ("pupil-25", "Juno Abara", "F", 35, "bakes bread", "Quarry Row"),
+    ("pupil-26", "Tam", "M", 23, "keeps bees", "Mill End"),
+    ("pupil-27", "Idris", "M", 30, "sings", "Mill End"),
 ]
 
 
@@ -43,41 +45,38 @@ def table(spark):
 
 
 def keys(df):
-    return sorted({r.row_key[-4:] for r in df.select("row_key").collect()})
+    return sorted({r.row_key[-2:] for r in df.select("row_key").collect()})
 
 
-def test_table_has_29_cells(table):
-    assert table.count() == 29
+def test_table_has_a_cell_for_each_known_value(table):
+    assert table.count() == 7 * 5 - 1
 
 
 def test_range_scan_half_open(table):
-    assert keys(C.range_scan(table, "usc_stu_1002", "usc_stu_1004")) == ["1002", "1003"]
+    assert keys(C.range_scan(table, "pupil-22", "pupil-25")) == ["22", "23", "24"]
 
 
 def test_value_contains_returns_cells(table):
-    hits = FL.value_contains(table, "B").select("row_key", "qualifier").collect()
-    assert len(hits) == 7
-    assert sorted((r.row_key[-4:], r.qualifier) for r in hits) == [
-        ("1001", "add"), ("1002", "add"), ("1002", "name"), ("1003", "desc"), ("1003", "name"),
-        ("1006", "add"), ("1006", "name")]
+    hits = FL.value_contains(table, "BE").select("row_key", "qualifier").collect()
+    assert sorted((r.row_key[-2:], r.qualifier) for r in hits) == [("23", "add"), ("23", "name"), ("26", "desc")]
 
 
 def test_row_filter_keeps_rows_without_column(table):
-    test = FL.contains_ignore_case(decode_utf8("value"), "B")
+    test = FL.contains_ignore_case(decode_utf8("value"), "TAM")
     out = FL.row_filter_by_column(table, "basic_info", "name", test)
-    assert keys(out) == ["1002", "1003", "1005", "1006"]
-    assert out.count() == 19
+    assert keys(out) == ["21", "23", "24", "26"]
+    assert out.count() == 4 * 5 - 1
 
 
 def test_filter_list_same_cell(table):
     out = FL.filter_all(table, [FL.family_matches("basic_info"), F.col("qualifier") == "name"],
-                        [FL.value_matches("Ben")])
-    assert keys(out) == ["1002", "1006"]
+                        [FL.value_matches("blyn")])
+    assert keys(out) == ["21", "23"]
 
 
 def test_value_equals_and_compare(table):
-    assert keys(FL.value_equals(table, b"Ben", "basic_info", "name")) == ["1006"]
-    assert keys(FL.value_compare(table, "greater", L8(30), "basic_info", "age")) == ["1004", "1005"]
+    assert keys(FL.value_equals(table, b"Tam", "basic_info", "name")) == ["26"]
+    assert keys(FL.value_compare(table, "greater", L8(30), "basic_info", "age")) == ["24", "25"]
 
 
 def test_unknown_comparison_rejected(table):
@@ -99,34 +98,34 @@ def changes_df(spark, rows):
 
 def test_conditional_puts_twice(spark):
     cells = spark.createDataFrame(
-        [("stu_001", "more_info", "add", 0, b"china"), ("stu_002", "basic_info", "age", 0, b"28")],
+        [("stu_001", "more_info", "add", 0, b"north"), ("stu_002", "basic_info", "age", 0, b"28")],
         "row_key string, family string, qualifier string, ts long, value binary")
     ch = changes_df(spark, [
-        (1, "check_put", "stu_001", "more_info", "add", b"hubei", "more_info", "add", "equal", b"china"),
-        (2, "check_put", "stu_001", "more_info", "add", b"hubei", "more_info", "add", "equal", b"china"),
+        (1, "check_put", "stu_001", "more_info", "add", b"south", "more_info", "add", "equal", b"north"),
+        (2, "check_put", "stu_001", "more_info", "add", b"south", "more_info", "add", "equal", b"north"),
         (3, "check_put", "stu_002", "basic_info", "age", b"29", "basic_info", "age", "greater", b"29"),
         (4, "check_put", "stu_002", "basic_info", "age", b"29", "basic_info", "age", "greater", b"29"),
     ])
     written, flags = MU.ordered_apply(cells, ch)
     assert sorted((r.seq, r.applied) for r in flags.collect()) == [(1, True), (2, False), (3, True), (4, False)]
     assert sorted((r.row_key, bytes(r.value)) for r in written.collect()) == [
-        ("stu_001", b"hubei"), ("stu_002", b"29")]
+        ("stu_001", b"south"), ("stu_002", b"29")]
 
 
 def test_append_and_increment(spark):
     cells = spark.createDataFrame(
-        [("stu_003", "more_info", "add", 0, b"china"), ("stu_005", "basic_info", "age", 0, L8(28)),
+        [("stu_003", "more_info", "add", 0, b"north"), ("stu_005", "basic_info", "age", 0, L8(28)),
          ("stu_006", "basic_info", "age", 0, b"28")],
         "row_key string, family string, qualifier string, ts long, value binary")
     ch = changes_df(spark, [
-        (1, "append", "stu_003", "more_info", "add", b"-sha", None, None, None, None),
-        (1, "append", "stu_003", "more_info", "add", b"-sha", None, None, None, None),
+        (1, "append", "stu_003", "more_info", "add", b"-gate", None, None, None, None),
+        (1, "append", "stu_003", "more_info", "add", b"-gate", None, None, None, None),
         (2, "increment", "stu_005", "basic_info", "age", L8(10), None, None, None, None),
         (3, "increment", "stu_006", "basic_info", "age", L8(1), None, None, None, None),
         (4, "increment", "stu_007", "more_info", "visits", L8(-5), None, None, None, None),
     ])
     app = MU.append(cells, ch).collect()
-    assert [(r.row_key, bytes(r.value)) for r in app] == [("stu_003", b"china-sha")]
+    assert [(r.row_key, bytes(r.value)) for r in app] == [("stu_003", b"north-gate")]
     inc = {r.row_key: (r.value, r.status) for r in MU.increment(cells, ch).collect()}
     assert inc == {"stu_005": (38, "ok"), "stu_006": (None, "not_a_counter"), "stu_007": (-5, "ok")}
 
@@ -141,62 +140,92 @@ def test_changes_contain_reads_only_changes(spark):
 
 def test_index_stats(spark):
     cells = spark.createDataFrame([
-        ("stu-100001", "basic_info", "birthplace", 0, b"hubei"), ("stu-100001", "basic_info", "fractional", 0, b"555"),
-        ("stu-100002", "basic_info", "birthplace", 0, b"jiangxi"),
-        ("stu-100003", "basic_info", "fractional", 0, b"556"),
-        ("stu_001", "basic_info", "birthplace", 0, b"hubei"), ("stu_001", "basic_info", "fractional", 0, b" 575 "),
-        ("stu_002", "basic_info", "birthplace", 0, b"north"), ("stu_002", "basic_info", "fractional", 0, b"-3"),
-        ("stu_003", "basic_info", "birthplace", 0, b"north"), ("stu_003", "basic_info", "fractional", 0, b"-7.5"),
+        ("row-01", "basic_info", "birthplace", 0, b"south"), ("row-01", "basic_info", "fractional", 0, b"555"),
+        ("row-02", "basic_info", "birthplace", 0, b"east"),
+        ("row-03", "basic_info", "fractional", 0, b"556"),
+        ("stu_001", "basic_info", "birthplace", 0, b"south"), ("stu_001", "basic_info", "fractional", 0, b" 575 "),
+        ("stu_002", "basic_info", "birthplace", 0, b"west"), ("stu_002", "basic_info", "fractional", 0, b"-3"),
+        ("stu_003", "basic_info", "birthplace", 0, b"west"), ("stu_003", "basic_info", "fractional", 0, b"-7.5"),
         ("stu_003", "basic_info", "fractional", 1, b"n/a"),
     ], "row_key string, family string, qualifier string, ts long, value binary")
     idx = IX.index_build(cells, "basic_info", "birthplace")
     assert idx.count() == 5
     stats = {r.birthplace: tuple(r)[1:] for r in IX.indexed_stats(idx, cells, "basic_info", "fractional").collect()}
-    assert stats["hubei"] == (2, 2, 575.0, 555.0, 565.0)
-    assert stats["jiangxi"] == (1, 0, None, None, None)
-    assert stats["north"] == (2, 1, -3.0, -3.0, -3.0)
+    assert stats["south"] == (2, 2, 575.0, 555.0, 565.0)
+    assert stats["east"] == (1, 0, None, None, None)
+    assert stats["west"] == (2, 1, -3.0, -3.0, -3.0)
     with pytest.raises(ValueError):
-        IX.indexed_stat(idx, cells, "hubei", "median", "basic_info", "fractional")
+        IX.indexed_stat(idx, cells, "south", "median", "basic_info", "fractional")
     assert IX.indexed_stat(idx, cells, "nowhere", "max", "basic_info", "fractional").count() == 0
 
 
 def test_set_operations(spark):
-    a = spark.createDataFrame([(v,) for v in [1, 1, 2, 2, 3, 3, 4, 5, 6]], "v int")
-    b = spark.createDataFrame([(v,) for v in [1, 1, 2, 5, 6, 7, 7, 8, 9]], "v int")
-    assert sorted(r.v for r in R.intersection(a, b).collect()) == [1, 2, 5, 6]
-    assert sorted(r.v for r in R.subtract(a, b, ["v"]).collect()) == [3, 3, 4]
-    assert R.bounded_cross_join(a, b, 100).count() == 81
-    with pytest.raises(ValueError):
-        R.bounded_cross_join(a, b, 5)
-    assert AG.reduce_sum(a, "v").first().total == 27
+    a = spark.createDataFrame([(v,) for v in [40, 12, 12, 31, 31, 31, 58]], "v int")
+    b = spark.createDataFrame([(v,) for v in [12, 40, 40, 77, 90]], "v int")
+    assert sorted(r.v for r in R.intersection(a, b).collect()) == [12, 40]
+    assert sorted(r.v for r in R.subtract(a, b, ["v"]).collect()) == [31, 31, 31, 58]
+    assert R.cross_join(a, b).count() == 35
+    assert AG.reduce_sum(a, "v").first().total == 215
     assert AG.fold_sum(a.where("v > 100"), "v", 7.0).first().total == 7.0
     assert AG.reduce_sum(a.where("v > 100"), "v").first().total is None
-    assert tuple(AG.global_mean(spark.range(1, 10).toDF("v"), "v").first()) == (45.0, 9, 5.0)
+    assert tuple(AG.global_mean(spark.range(4, 9).toDF("v"), "v").first()) == (30.0, 5, 6.0)
+
+
+def test_cross_join_has_no_size_limit(spark):
+    assert R.cross_join(spark.range(2).toDF("a"), spark.range(100_500).toDF("b")).count() == 201_000
+
+
+def test_sums_take_readings_of_any_length(spark):
+    lines = spark.createDataFrame([("a", n, f"1990-->{r}") for n, r in enumerate(["0.1", "0.2", "1" + "0" * 24, "-1" + "0" * 24])],
+                                  "src_file string, line_no long, line string")
+    valid = parse_readings(lines)
+    assert AG.reduce_sum(valid, "reading_dec", rest="reading_rest").first().total == 0.3
+    assert tuple(AG.global_mean(valid, "reading_dec", rest="reading_rest").first())[:2] == (0.3, 4)
+    assert AG.combine_by_key(valid, "src_file", "year", "reading_dec", rest="reading_rest").first().n == 4
+
+
+def test_hot_keys_of_joins_are_split(spark):
+    """One key holds half of the loans; the plan that ran has to deal it out."""
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+              "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "40k",
+              "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {k: spark.conf.get(k, None) for k in limits}
+    try:
+        for k, v in limits.items():
+            spark.conf.set(k, v)
+        loans = spark.range(200_000).selectExpr("if(id % 2 = 0, 7, id) as k", "uuid() as title").repartition(8)
+        people = spark.range(200_000).groupBy(F.col("id").alias("k")).agg(F.max("id").alias("name"))
+        for joined in (R.inner_join(people, loans, "k"), R.right_join(people, loans.withColumnRenamed("k", "who"), "k", "who")):
+            assert len(joined.collect()) == 200_000
+            assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_pairs(spark):
-    pairs = spark.createDataFrame([(1, "yong", 1), (1, "baba", 2), (2, "benben", 3), (2, "mama", 4), (3, "guoqing", 5)],
+    pairs = spark.createDataFrame([(8, "reed", 4), (8, "oar", 2), (5, "lamp", 3), (5, "rope", 1), (5, "oar", 9), (6, "kiln", 5)],
                                   "k int, v string, o int")
     cat = {r.k: r.text for r in AG.concat_by_key(pairs, "k", "v", ["o"], "####").collect()}
-    assert cat == {1: "yong####baba", 2: "benben####mama", 3: "guoqing"}
+    assert cat == {8: "oar####reed", 5: "rope####lamp####oar", 6: "kiln"}
     grp = {r.k: r["values"] for r in AG.group_by_key(pairs, "k", "v", ["o"]).collect()}
-    assert grp == {1: ["yong", "baba"], 2: ["benben", "mama"], 3: ["guoqing"]}
+    assert grp == {8: ["oar", "reed"], 5: ["rope", "lamp", "oar"], 6: ["kiln"]}
     first = OR.take_first(pairs.repartition(3), 3, ["k", "o"]).orderBy("pos").collect()
-    assert [r.v for r in first] == ["yong", "baba", "benben"]
+    assert [r.v for r in first] == ["rope", "lamp", "oar"]
 
 
 def test_combine_by_key(spark):
-    one = [("yong", 1), ("yong", 4444), ("yong", 666666), ("ben", 22), ("ben", 333), ("guo", 55555), ("guo", 12345678)]
-    two = [("jack", 7777777), ("jack", 123), ("jack", 1234567), ("Alis", 88888888), ("Alis", 999999999), ("guo", 12345)]
-    df = spark.createDataFrame([("a", k, v) for k, v in one] + [("b", k, v) for k, v in two], "src string, k string, v int")
+    rows = [("spring", "wren", 14), ("spring", "wren", 6), ("spring", "heron", 250), ("autumn", "wren", 80),
+            ("autumn", "crane", 9), ("autumn", "crane", 31)]
+    df = spark.createDataFrame(rows, "src string, k string, v int")
     got = {r.k: (r.total, r.n) for r in AG.combine_by_key(df, "src", "k", "v").collect()}
-    assert got["guo"] == (12413578.0, 3) and got["Alis"] == (1088888887.0, 2) and got["jack"] == (9012467.0, 3)
+    assert got == {"wren": (100.0, 3), "heron": (250.0, 1), "crane": (40.0, 2)}
 
 
 def test_priority_sort_and_positions(spark):
-    df = spark.createDataFrame([("yong", 1), ("ben", 22), ("guo", 55555), ("zed", 3)], "k string, v int")
-    out = OR.sort_by_priority(df, "k", ["yong", "ben", "guo"], tiebreak=["v"]).orderBy("pos").collect()
-    assert [r.k for r in out] == ["guo", "ben", "yong", "zed"]
+    df = spark.createDataFrame([("low", 3), ("high", 90), ("other", 1), ("middle", 40)], "k string, v int")
+    out = OR.sort_by_priority(df, "k", ["low", "middle", "high"], tiebreak=["v"]).orderBy("pos").collect()
+    assert [r.k for r in out] == ["high", "middle", "low", "other"]
     assert [r.pos for r in out] == [1, 2, 3, 4]
 
 

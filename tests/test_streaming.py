@@ -120,3 +120,16 @@ def test_cell_upsert_resumes_from_checkpoint(spark, root):
     assert batch_ids == [0, 1, 2]
     table = {(r.row_key, r.qualifier): bytes(r.value) for r in SJ.merged_table(spark, cells, f"{root}/out").collect()}
     assert table == {("r1", "a"): b"four", ("r2", "a"): b"keep", ("r3", "b"): b"new"}
+
+
+def test_files_far_behind_the_newest_are_read(spark, tmp_path):
+    """A file that arrives with a time eight days before the newest one seen still reaches the sink."""
+    incoming, out, checkpoint = tmp_path / "in", str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    incoming.mkdir()
+    for name, days in (("new-1.txt", 0), ("new-2.txt", 0), ("late.txt", 8)):
+        (incoming / name).write_text(f"error in {name}\n")
+        stamp = time.time() - days * 86400
+        os.utime(incoming / name, (stamp, stamp))
+        query = SJ.start_error_filter(SJ.text_stream(spark, str(incoming)), out, checkpoint, trigger={"availableNow": True})
+        query.awaitTermination()
+    assert {r.line for r in spark.read.parquet(out).collect()} == {f"error in {n}.txt" for n in ("new-1", "new-2", "late")}
