@@ -11,7 +11,6 @@
 from __future__ import annotations
 
 import json
-import zlib
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -153,7 +152,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition)
+        tokenizer = WordTokenizer(definition)
         base, made = TaskContext.get().partitionId() << 33, 0
         for part in text_slices(batches, limit=BUFFER_BYTES):
             ids, counts = tokenizer.encode(part.column("text"))
@@ -182,17 +181,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
         F.col("offset").cast("long"))
 
 
-_TOKENIZERS: dict[int, WordTokenizer] = {}
-
-
-def _tokenizer(definition: str) -> WordTokenizer:
-    """One tokenizer per Python worker: later tasks find the words of earlier ones."""
-    key = zlib.crc32(definition.encode())
-    if key not in _TOKENIZERS:
-        _TOKENIZERS[key] = WordTokenizer(definition)
-    return _TOKENIZERS[key]
-
-
 def _pieces(ids: np.ndarray, counts: np.ndarray, capacity: int, end_id: int) -> list[tuple[int, int, int, bytes]]:
     """``(row, piece, start, ids)`` of every text, its end id added."""
     out = []

@@ -15,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 BLANKS = b" \t\n\v\f\r"
 
