@@ -32,9 +32,9 @@ ITEMS_PER_TASK = 50_000
 #: Tasks of one round whose rest meets in one task of the next.
 FAN_IN = 8
 #: Distinct parts of words whose ids a task remembers.
-CACHED_PARTS = 600_000
+CACHED_PARTS = 400_000
 #: Bytes of text that are tokenized and packed at a time.
-BUFFER_BYTES = 8 << 20
+BUFFER_BYTES = 4 << 20
 #: Letters of ASCII and Latin-1, whose lower case is one letter each, then common signs.
 LETTERS_THEN_SIGNS = r"^(?P<letters>[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{FF}]+)(?P<signs>[.,!?;:%*#$&|)]*)$"
 LOWER_LETTERS = r"^[a-z\x{DF}-\x{F6}\x{F8}-\x{FF}]+$"
