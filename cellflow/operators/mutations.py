@@ -317,7 +317,8 @@ def ordered_apply(cells: DataFrame, changes: DataFrame) -> tuple[DataFrame, Data
     stream = (stored.unionByName(pending)
               .repartition("row_key", "comp")
               .sortWithinPartitions("row_key", "comp", "kind", "seq"))
-    folded = stream.mapInPandas(_fold_stream, FOLD_SCHEMA)
+    # Cells and flags are read apart: fold once for both.
+    folded = stream.mapInPandas(_fold_stream, FOLD_SCHEMA).checkpoint(eager=True)
     written = folded.where(F.col("kind") == "cell").select(*CELL_KEY, "ts", "value")
     flags = folded.where(F.col("kind") == "change").select("seq", "row_key", "applied")
     return written, flags

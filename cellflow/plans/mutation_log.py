@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellflow.functions.bytes import long_to_bytes
+from cellflow.functions.bytes import bytes_to_long, long_to_bytes
 from cellflow.operators import index as IX
 from cellflow.operators import mutations as MU
 from cellflow.operators.cells import CELL_KEY
 from cellflow.plans.student_table import (
-    BIRTHPLACE, BIRTHPLACE_INDEX_CTE, CURRENT_CELLS_CTE, birthplace_index,
+    BIRTHPLACE, BIRTHPLACE_INDEX_CTE, CURRENT_CELLS_CTE, birthplace_index, index_build_job,
 )
-from cellflow.sources.sinks import publish
+from cellflow.session import stored, work_dir
+from cellflow.sources.sinks import publish, read_published
 from cellflow.sources.tables import read_table
 
 # DuckDB: 8 big-endian bytes -> signed 64-bit integer.
@@ -41,8 +42,8 @@ CHANGE_LOG_VALIDATION_SQL = """SELECT DISTINCT seq, op, row_key, reason FROM (
 
 
 def change_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes that cannot be applied, each with the first reason that applies."""
-    return MU.rejected_changes(changes(spark, data_dir))
+    """The quarantine table of changes that cannot be applied, each with the first reason that applies."""
+    return stored(MU.rejected_changes(changes(spark, data_dir)), "rejected-changes")
 
 
 VALID_CHANGE = ("row_key IS NOT NULL AND family IS NOT NULL AND qualifier IS NOT NULL AND value IS NOT NULL")
@@ -56,7 +57,9 @@ FROM cur c FULL OUTER JOIN puts p USING (row_key, family, qualifier)"""
 
 def upsert_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole table after the log's valid puts; the put with the largest seq wins per cell."""
-    return MU.upsert(cells(spark, data_dir), changes(spark, data_dir), keep_version=False)
+    table = f"{work_dir(spark, 'upsert')}/table"
+    upsert_job(spark, cells(spark, data_dir), changes(spark, data_dir), table)
+    return read_published(spark, table).select(*CELL_KEY, "value")
 
 
 CHANGES_CONTAIN_SQL = """SELECT DISTINCT seq, coalesce(family = 'basic_info' AND qualifier = 'birthplace'
@@ -79,8 +82,16 @@ FROM agg LEFT JOIN cur c USING (row_key, family, qualifier)"""
 
 
 def append_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells after the log's appends, for every cell with at least one append."""
-    return MU.append(cells(spark, data_dir), changes(spark, data_dir)).select(*CELL_KEY, "value")
+    """Every cell with at least one append, as the new table version holds it."""
+    table = f"{work_dir(spark, 'append')}/table"
+    append_job(spark, cells(spark, data_dir), changes(spark, data_dir), table)
+    return _changed_cells(spark, data_dir, table, "append").select(*CELL_KEY, "value")
+
+
+def _changed_cells(spark: SparkSession, data_dir: str, table_root: str, op: str) -> DataFrame:
+    """The cells of a published table that valid changes of one kind name."""
+    named = MU.valid_changes(changes(spark, data_dir), [op], dedupe=False).select(*CELL_KEY).distinct()
+    return read_published(spark, table_root).join(named, CELL_KEY, "left_semi")
 
 
 INCREMENT_CELLS_SQL = f"""WITH {CURRENT_CELLS_CTE},
@@ -95,16 +106,19 @@ FROM d LEFT JOIN cur c USING (row_key, family, qualifier)"""
 
 
 def increment_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counters after the log's increments, with cells that are not counters reported."""
-    return MU.increment(cells(spark, data_dir), changes(spark, data_dir)).select(
-        *CELL_KEY, "value", "status")
+    """Counters of the new table version after the log's increments, with cells that are not counters reported."""
+    root = work_dir(spark, "increment")
+    increment_job(spark, cells(spark, data_dir), changes(spark, data_dir), f"{root}/table", f"{root}/report")
+    report = spark.read.parquet(f"{root}/report").select(*CELL_KEY, "status")
+    counters = _changed_cells(spark, data_dir, f"{root}/table", "increment").join(report, CELL_KEY, "left_anti")
+    return counters.select(*CELL_KEY, bytes_to_long("value").alias("value"), F.lit("ok").alias("status")).unionByName(
+        report.withColumn("value", F.lit(None).cast("long")))
 
 
 def _conditional(spark: SparkSession, data_dir: str, check_op: str) -> DataFrame:
-    ch = MU.valid_changes(changes(spark, data_dir), ["check_put"], dedupe=False).where(
-        F.col("check_op") == check_op)
-    _, flags = MU.ordered_apply(cells(spark, data_dir), ch)
-    return flags
+    root = work_dir(spark, f"put-if-{check_op}")
+    conditional_job(spark, cells(spark, data_dir), changes(spark, data_dir), check_op, f"{root}/table", f"{root}/flags")
+    return spark.read.parquet(f"{root}/flags")
 
 
 def put_if_equal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +138,11 @@ def applied_table(student_cells: DataFrame, cell_changes: DataFrame) -> DataFram
 
 
 def apply_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole table after applying the mutation log in sequence order."""
-    return applied_table(cells(spark, data_dir), changes(spark, data_dir)).select(*CELL_KEY, "value")
+    """The whole table after applying the mutation log in sequence order, published with its index."""
+    root = work_dir(spark, "apply-log")
+    apply_change_log_job(spark, cells(spark, data_dir), changes(spark, data_dir), f"{root}/table", f"{root}/index",
+                         f"{root}/quarantine")
+    return read_published(spark, f"{root}/table").select(*CELL_KEY, "value")
 
 
 def apply_change_log_job(spark: SparkSession, student_cells: DataFrame, cell_changes: DataFrame,
@@ -149,9 +166,10 @@ UNION SELECT try(decode(v)) AS index_value, row_key FROM bp"""
 
 def index_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The birthplace index after the log's birthplace puts, stale entries removed."""
-    c = cells(spark, data_dir)
-    puts = MU.valid_changes(changes(spark, data_dir), ["put"], dedupe=False)
-    return IX.index_update(birthplace_index(c), puts, *BIRTHPLACE)
+    index = f"{work_dir(spark, 'index-update')}/index"
+    index_build_job(spark, cells(spark, data_dir), index)
+    index_update_job(spark, read_published(spark, index), changes(spark, data_dir), index)
+    return read_published(spark, index)
 
 
 # --- jobs that publish a new table version ------------------------------------------
@@ -191,7 +209,6 @@ def conditional_job(spark: SparkSession, student_cells: DataFrame, cell_changes:
     """Apply the conditional puts of one kind in seq order; publish the table and write the flags."""
     ch = MU.valid_changes(cell_changes, ["check_put"], dedupe=False).where(F.col("check_op") == check_op)
     written, flags = MU.ordered_apply(student_cells, ch)
-    written = written.checkpoint(eager=True)
     flags.write.mode("append").parquet(flags_path)
     return publish_cells(spark, student_cells, written, table_root)
 

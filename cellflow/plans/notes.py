@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellflow.operators import text as TX
-from cellflow.session import work_dir
+from cellflow.session import stored, work_dir
 from cellflow.sources.sinks import pair_lines
 from cellflow.sources.sinks import text_sink as write_text_lines
 from cellflow.sources.tables import read_table
@@ -18,7 +18,9 @@ SELECT word, count(*)::BIGINT AS count FROM n GROUP BY word"""
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts over all note lines after trimming, lower-casing and stripping edge punctuation."""
-    return TX.word_count(read_table(spark, data_dir, "prose_lines"), "line")
+    counts = stored(TX.word_count(read_table(spark, data_dir, "prose_lines"), "line"), "word-counts")
+    text_sink_lines(counts, f"{work_dir(spark, 'word-count')}/counts")
+    return counts
 
 
 def word_count_job(spark: SparkSession, notes_dir: str, out_dir: str) -> None:

@@ -7,15 +7,14 @@ which partial sums meet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellflow.operators import aggregates as AG
 from cellflow.operators import ordering as OR
 from cellflow.sources import lines as LN
-from cellflow.session import work_dir
+from cellflow.session import stored, work_dir
 from cellflow.sources.sinks import keyed_text_sink as write_keyed_lines
-from cellflow.sources.sinks import write_sorted
 from cellflow.sources.tables import read_table
 
 # DuckDB: valid year-->reading lines.
@@ -66,9 +65,13 @@ SELECT row_number() OVER (ORDER BY year, src_file, line_no)::BIGINT AS pos, year
 
 def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid pairs with their position ordered by year, then file and line."""
-    v = valid_readings(spark, data_dir)
-    return OR.with_position(v, ["year", "src_file", "line_no"]).select(
-        "pos", "year", "reading", "src_file", "line_no")
+    return _sorted_readings(valid_readings(spark, data_dir), F.col("year"))
+
+
+def _sorted_readings(readings: DataFrame, year: Column) -> DataFrame:
+    """Number the readings in order and write them range partitioned: each file continues the one before."""
+    numbered = OR.with_position(readings, [year, "src_file", "line_no"])
+    return stored(numbered.select("pos", "year", "reading", "src_file", "line_no"), "sorted-readings")
 
 
 SORT_BY_KEY_DESC_SQL = f"""WITH {VALID_READINGS_CTE}
@@ -78,15 +81,7 @@ FROM v"""
 
 def sort_by_key_desc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid pairs with their position ordered by year descending, then file and line."""
-    v = valid_readings(spark, data_dir)
-    return OR.with_position(v, [F.col("year").desc(), "src_file", "line_no"]).select(
-        "pos", "year", "reading", "src_file", "line_no")
-
-
-def write_sorted_readings(df: DataFrame, path: str, descending: bool = False) -> None:
-    """Write sorted pairs range partitioned so that the files follow the order."""
-    order = [F.col("year").desc() if descending else F.col("year"), F.col("src_file"), F.col("line_no")]
-    write_sorted(df, path, order)
+    return _sorted_readings(valid_readings(spark, data_dir), F.col("year").desc())
 
 
 PARTITION_BY_BOUNDS_SQL = f"""WITH {VALID_READINGS_CTE}
@@ -152,8 +147,10 @@ YEARLY_MAX_READING_SQL = f"WITH {VALID_READINGS_CTE} SELECT year, max(reading) A
 
 
 def yearly_max_reading(spark: SparkSession, data_dir: str) -> DataFrame:
-    """True highest reading of each year."""
-    return AG.max_by_key(valid_readings(spark, data_dir), "year", "reading", alias="max_reading")
+    """True highest reading of each year, written as ``year TAB maximum`` files and read back."""
+    root = work_dir(spark, "yearly-max")
+    yearly_max_job(spark, raw_lines(spark, data_dir), f"{root}/out", f"{root}/quarantine")
+    return spark.read.schema("year int, max_reading double").option("sep", "\t").csv(f"{root}/out")
 
 
 def yearly_max_job(spark: SparkSession, lines: DataFrame, out_path: str, quarantine_path: str) -> None:

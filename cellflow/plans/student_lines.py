@@ -65,8 +65,16 @@ DELIMITED_INGEST_SQL = f"WITH {STUDENT_PARTS_CTE}\n{TYPED_RECORDS_SELECT}"
 
 
 def delimited_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid lines parsed into typed records with the fixed seven-field layout."""
-    return LN.parse_students(raw_lines(spark, data_dir))
+    """Valid lines as typed records with the fixed seven-field layout; the others go to a quarantine table."""
+    root = work_dir(spark, "ingest")
+    ingest_job(raw_lines(spark, data_dir), f"{root}/records", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/records")
+
+
+def ingest_job(lines: DataFrame, records_path: str, quarantine_path: str) -> None:
+    """Write typed records of the valid lines and quarantine the rest."""
+    LN.student_rejects(lines).write.mode("append").parquet(quarantine_path)
+    LN.parse_students(lines).write.mode("append").parquet(records_path)
 
 
 def ingest_files_job(spark: SparkSession, path: str, records_path: str, quarantine_path: str) -> None:
@@ -80,8 +88,7 @@ def ingest_files_job(spark: SparkSession, path: str, records_path: str, quaranti
                         F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
     lines = lines.withColumn("line_no", F.row_number().over(
         Window.partitionBy("src_file").orderBy("_id")).cast("long")).drop("_id")
-    LN.student_rejects(lines).write.mode("append").parquet(quarantine_path)
-    LN.parse_students(lines).write.mode("append").parquet(records_path)
+    ingest_job(lines, records_path, quarantine_path)
 
 
 STUDENT_LINE_REJECTS_SQL = f"""WITH {STUDENT_PARTS_CTE}
@@ -100,8 +107,11 @@ STUDENT_TEXT_LOAD_SQL = f"WITH {STUDENT_PARTS_CTE}, {LOADED_CELLS_CTE} SELECT ro
 
 
 def student_text_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``basic_info`` cells loaded from the text files, one qualifier per field."""
-    return loaded_text_cells(raw_lines(spark, data_dir))
+    """``basic_info`` cells loaded from the text files into a table, one qualifier per field."""
+    root = work_dir(spark, "text-load")
+    text_load_job(raw_lines(spark, data_dir), f"{root}/table", f"{root}/quarantine", version=1)
+    back = spark.read.parquet(f"{root}/table")
+    return back.select("row_key", "family", "qualifier", F.col("value").cast("string").alias("value"))
 
 
 def text_load_job(lines: DataFrame, table_path: str, quarantine_path: str, version: int,
@@ -160,10 +170,10 @@ SELECT DISTINCT value AS index_value, row_key FROM loaded WHERE qualifier = 'bir
 
 
 def loaded_birthplace_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Birthplace index over the rows a load of the text files puts."""
-    cells = loaded_text_cells(raw_lines(spark, data_dir))
-    return cells.where(F.col("qualifier") == "birthplace").select(
-        F.col("value").alias("index_value"), "row_key")
+    """Birthplace index over the rows a load of the text files puts; cells and index are both published."""
+    root = work_dir(spark, "loaded-index")
+    loaded_index_job(spark, raw_lines(spark, data_dir), f"{root}/cells", f"{root}/index", f"{root}/quarantine", version=1)
+    return read_published(spark, f"{root}/index")
 
 
 def loaded_index_job(spark: SparkSession, lines: DataFrame, cells_root: str, index_root: str,

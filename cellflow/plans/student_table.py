@@ -15,7 +15,8 @@ from cellflow.functions.bytes import decode_utf8
 from cellflow.operators import cells as C
 from cellflow.operators import filters as FL
 from cellflow.operators import index as IX
-from cellflow.sources.sinks import publish
+from cellflow.session import work_dir
+from cellflow.sources.sinks import publish, read_published
 from cellflow.sources.tables import read_table
 
 HOT_KEY = "stu-000000000"
@@ -301,8 +302,10 @@ BIRTHPLACE_INDEX_BUILD_SQL = f"WITH {CURRENT_CELLS_CTE}, {BIRTHPLACE_INDEX_CTE}
 
 
 def birthplace_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secondary index from current birthplace text to row key."""
-    return birthplace_index(cells(spark, data_dir))
+    """Secondary index from current birthplace text to row key, published sorted and read back."""
+    index = f"{work_dir(spark, 'birthplace-index')}/index"
+    index_build_job(spark, cells(spark, data_dir), index)
+    return read_published(spark, index)
 
 
 def index_build_job(spark: SparkSession, student_cells: DataFrame, index_root: str) -> str:

@@ -62,7 +62,9 @@ WHERE rn <= CASE family WHEN 'basic_info' THEN 10 WHEN 'more_info' THEN 1 ELSE 1
 
 def retain_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the newest versions each family allows (basic_info 10, more_info 1, others 1)."""
-    return C.retain_versions(cells(spark, data_dir), VERSION_LIMITS, default=1)
+    path = f"{work_dir(spark, 'retain-versions')}/student"
+    retain_versions_job(spark, cells(spark, data_dir), path)
+    return spark.read.parquet(path).select(*C.CELL_COLUMNS)
 
 
 def retain_versions_job(spark: SparkSession, student_cells: DataFrame, path: str,
