@@ -82,10 +82,6 @@ def recompress_family(spark: SparkSession, table_path: str, family: str, codec:
     """
     part = spark.read.parquet(table_path).where(F.col("family") == family).select(*CELL_COLUMNS)
     part.write.mode("errorifexists").partitionBy("family").option("compression", codec).parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged = spark.read.parquet(staging).select(*CELL_COLUMNS)
-        staged.write.mode("overwrite").partitionBy("family").option("compression", codec).parquet(table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    staged = spark.read.parquet(staging).select(*CELL_COLUMNS)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("family") \
+        .option("compression", codec).parquet(table_path)
