@@ -1,35 +1,36 @@
 """Remove passages of lines that repeat across a corpus, found by content-defined chunks.
 
-Lines are hashed and counted over all documents.  A line that occurs once can't
-be part of a repeated passage, so it ends a run of repeated lines.  Within a run a
-rolling hash over the hashes of the last lines chooses chunk boundaries: they
-depend on the lines alone and not on their place, so a passage gets the same
-chunks wherever it was inserted.  Chunks with equal hashes are grouped; all but
-the first occurrence are removed once their bytes have been compared.
+Neighbouring lines are hashed and counted as pairs over all documents, blank lines
+left out.  A pair that occurs once can't lie inside a repeated passage, so it ends a
+run of repeated lines, and so does a pair that is rarer than the one beside it: there
+a passage meets lines that repeat less often.  Within a run a rolling hash over the
+hashes of the last lines chooses further chunk boundaries.  They depend on the lines
+alone and not on their place, so a passage gets the same chunks wherever it was
+inserted.  Chunks with equal hashes are grouped; all but the first occurrence are
+removed once their bytes have been compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cellflow.session import stored
 
-#: Lines the rolling hash looks at.
-ROLLING = 2
 #: A boundary follows one line in so many, on average.
 MEAN_LINES = 6
 #: Longer chunks are cut here, so that no chunk outgrows a task.
 MOST_LINES = 512
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def drop_repeated_chunks(docs: DataFrame, min_lines: int = 2, min_words: int = 50, keep_copies: float | None = None,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every repeated chunk but its first occurrence (smallest id, then place).
 
-    A chunk counts if it has at least ``min_lines`` lines with words, or one line
-    of at least ``min_words`` words.  With ``keep_copies``, documents that would
+    A stretch of adjacent repeated chunks goes if it has at least ``min_lines``
+    lines with words, or at least ``min_words`` words.  With ``keep_copies``, documents that would
     lose more than this share of their characters stay as they are: they are
     copies of a document rather than documents with a common passage.
 
@@ -50,7 +51,8 @@ def drop_repeated_chunks(docs: DataFrame, min_lines: int = 2, min_words: int = 5
 
     text = F.col("row").getField(text_col)
     pieces = found.where("chunks is not null").select(F.split(text, "\n").alias("lines"), F.explode("chunks").alias("c")) \
-        .select("c.chunk", F.array_join(F.slice("lines", F.col("c.start") + 1, F.col("c.end") - F.col("c.start")), "\n")
+        .select("c.chunk", F.array_join(F.filter(
+            F.slice("lines", F.col("c.start") + 1, F.col("c.end") - F.col("c.start")), lambda x: x.rlike(WORD)), "\n")
                 .alias("bytes"))
     # Equal hashes of different bytes: such a chunk isn't removed anywhere.
     unequal = stored(pieces.distinct().groupBy("chunk").agg(F.count(F.lit(1)).alias("texts"))
@@ -75,31 +77,66 @@ def drop_repeated_chunks(docs: DataFrame, min_lines: int = 2, min_words: int = 5
                          gone.alias("removed_lines"))
 
 
-def _repeated_chunks(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """``(id, mark, start, end, chunk, first)`` of all chunks that occur more than once."""
-    words = F.regexp_count("line", F.lit(r"[^\x20\x09-\x0D]+"))
-    lines = docs.select("id", "mark", F.posexplode(F.split("text", "\n")).alias("at", "line")) \
-        .select("id", "mark", "at", F.xxhash64("line").alias("hash"), words.alias("words"))
-    often = lines.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    # The null-safe comparison has both sides shuffled anew, so Spark can split the rows of a very common line.
-    shared = lines.alias("l").join(often.alias("o"), F.col("l.hash").eqNullSafe(F.col("o.hash")), "left_semi").distinct()
+def _line_pairs(docs: DataFrame, min_words: int) -> DataFrame:
+    """Each line with words and the one before it (``back``, ``before``); lines of ``min_words`` words also alone."""
+    told = F.filter(F.transform(F.split("text", "\n"), lambda line, i: F.struct(
+        i.alias("at"), F.xxhash64(line).alias("hash"), F.regexp_count(line, F.lit(WORD)).alias("words"))),
+        lambda x: x["words"] > 0)
+
+    def pair(line: Column, back: Column) -> Column:
+        return F.struct(line["at"].alias("at"), line["hash"].alias("hash"), line["words"].alias("words"),
+                        back["at"].alias("back"), back["hash"].alias("before"), back["words"].alias("back_words"))
+
+    none = F.lit(None).cast("struct<at: int, hash: bigint, words: int>")
+    pairs = F.transform(F.slice("told", 2, F.greatest(F.size("told"), F.lit(1))), lambda x, i: pair(x, F.get("told", i)))
+    alone = F.transform(F.filter("told", lambda x: x["words"] >= min_words), lambda x: pair(x, none))
+    return docs.select("id", "mark", told.alias("told")).select("id", "mark", F.inline(F.concat(pairs, alone)))
+
+
+def _repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """Lines of repeated pairs; ``back`` is the line before and ``n`` the pair's count, or null if that pair is unique."""
+    pairs = _line_pairs(docs, min_words)
+    often = pairs.groupBy("before", "hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # The null-safe comparison has both sides shuffled anew, so Spark can split the rows of a very common pair.
+    shared = pairs.alias("l").join(often.alias("o"), F.col("l.hash").eqNullSafe(F.col("o.hash"))
+                                   & F.col("l.before").eqNullSafe(F.col("o.before"))).select("l.*", "o.n")
+    ends = F.array(
+        F.struct("at", "hash", "words", "back", F.when(F.col("back").isNotNull(), F.col("n")).alias("n")),
+        F.struct(F.col("back").alias("at"), F.col("before").alias("hash"), F.col("back_words").alias("words"),
+                 F.lit(None).cast("int").alias("back"), F.lit(None).cast("long").alias("n")))
+    return shared.repartition("id", "mark").select("id", "mark", F.inline(ends)).where("at is not null") \
+        .groupBy("id", "mark", "at").agg(*(F.max(c).alias(c) for c in ("hash", "words", "back", "n")))
 
+
+def _repeated_chunks(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """``(id, mark, start, end, chunk, first)`` of first occurrences and of those to remove."""
     doc = Window.partitionBy("id", "mark").orderBy("at")
-    rolled = F.xxhash64("hash", *(F.when(F.lag("at", k).over(doc) == F.col("at") - k, F.lag("hash", k).over(doc))
-                                  for k in range(1, ROLLING)))
-    starts = (F.coalesce(F.lag("at").over(doc) != F.col("at") - 1, F.lit(True))
-              | F.coalesce(F.lag("cut").over(doc), F.lit(False)) | (F.col("at") % MOST_LINES == 0))
-    numbered = shared.withColumn("cut", F.pmod(rolled, F.lit(MEAN_LINES)) == 0) \
-        .withColumn("number", F.sum(starts.cast("int")).over(doc))
+    rarer = F.coalesce(F.col("n") < F.lag("n").over(doc), F.lit(False)) | F.coalesce(F.col("n") < F.lead("n").over(doc), F.lit(False))
+    lines = _repeated_lines(docs, min_words).withColumn("joined", F.col("back").isNotNull() & ~rarer) \
+        .withColumn("cut", F.pmod(F.xxhash64("hash", F.when(F.col("joined"), F.lag("hash").over(doc))), F.lit(MEAN_LINES)) == 0) \
+        .withColumn("place", F.row_number().over(doc)) \
+        .withColumn("starts", ~F.col("joined") | F.coalesce(F.lag("cut").over(doc), F.lit(False)))
+    since = F.col("place") - F.max(F.when(F.col("starts"), F.col("place"))).over(doc)
+    numbered = lines.withColumn("since", since) \
+        .withColumn("number", F.sum(((F.col("since") == 0) | (F.col("at") % MOST_LINES == 0)).cast("int")).over(doc))
     listed = F.sort_array(F.collect_list(F.struct("at", "hash")))
-    chunks = numbered.groupBy("id", "mark", "number").agg(
-        F.min("at").alias("start"), (F.max("at") + 1).alias("end"), F.xxhash64(F.transform(listed, lambda x: x["hash"]))
-        .alias("chunk"), F.sum((F.col("words") > 0).cast("int")).alias("full"), F.sum("words").alias("words")) \
-        .where((F.col("full") >= min_lines) | (F.col("words") >= min_words)).drop("number", "full", "words")
-    chunks = stored(chunks, "line-chunks")
+    chunks = stored(numbered.groupBy("id", "mark", "number").agg(
+        F.min("at").alias("start"), (F.max("at") + 1).alias("end"), F.min_by("back", "at").alias("back"),
+        F.xxhash64(F.transform(listed, lambda x: x["hash"])).alias("chunk"),
+        F.count(F.lit(1)).alias("full"), F.sum("words").alias("words")).drop("number"), "line-chunks")
+
     place = F.struct("id", "mark", "start")
     origin = chunks.groupBy("chunk").agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = chunks.alias("c").join(origin.alias("o"), F.col("c.chunk").eqNullSafe(F.col("o.chunk"))) \
+        .select("c.*", F.struct("c.id", "c.mark", "c.start").eqNullSafe(F.col("o.origin")).alias("first"))
+
+    # Later occurrences that follow one another are one passage, however it was cut, with the blank lines between them.
+    doc = Window.partitionBy("id", "mark").orderBy("start")
+    follows = F.coalesce(~F.col("first") & ~F.lag("first").over(doc) & (F.lag("end").over(doc) == F.col("back") + 1), F.lit(False))
+    passage = Window.partitionBy("id", "mark", "passage")
+    enough = (F.sum("full").over(passage) >= min_lines) | (F.sum("words").over(passage) >= min_words)
     return stored(
-        chunks.alias("c").join(origin.alias("o"), F.col("c.chunk").eqNullSafe(F.col("o.chunk")))
-        .select("c.*", F.struct("c.id", "c.mark", "c.start").eqNullSafe(F.col("o.origin")).alias("first")),
-        "repeated-chunks")
+        repeated.withColumn("follows", follows).withColumn("passage", F.sum((~F.col("follows")).cast("int")).over(doc))
+        .withColumn("enough", enough).where("first or enough")
+        .select("id", "mark", F.when(F.col("follows"), F.col("back") + 1).otherwise(F.col("start")).alias("start"), "end",
+                "chunk", "first"), "repeated-chunks")

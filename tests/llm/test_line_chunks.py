@@ -47,3 +47,23 @@ def test_odd_rows(spark):
     copies = result(docs, keep_copies=0.8)
     assert copies[3].text == copies[4].text == "a\nb" and copies[6].text == rows[6][1]
     assert drop_repeated_chunks(docs.limit(0)).collect() == []
+
+
+def left_of(passage, got):
+    """Documents that still hold each line of the passage."""
+    return [sum(line in r.text.split("\n") for r in got.values()) for line in passage]
+
+
+def test_short_passages_go_whole_wherever_they_are_cut(spark):
+    rnd = random.Random(7)
+    rows, passages = [], []
+    # Made up for the test: two long lines each, once in a document with a near copy and once among lines of its own.
+    for k in range(40):
+        passage = [" ".join(f"p{k}w{rnd.randrange(10 ** 6)}" for _ in range(30)) for _ in range(2)]
+        around = [f"neighbour {k} {i}" for i in range(8)]
+        for copy in range(5):
+            own = around if copy in (1, 2) else [f"only {k} {copy} {i}" for i in range(8)]
+            rows.append((len(rows), "\n".join(own[:4] + passage + own[4:] + [f"end {k} {copy}"]), ""))
+        passages.append(passage)
+    got = result(spark.createDataFrame(rows, SCHEMA))
+    assert [left_of(p, got) for p in passages] == [[1, 1]] * len(passages)
