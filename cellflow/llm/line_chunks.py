@@ -118,7 +118,7 @@ def _repeated_chunks(docs: DataFrame, min_lines: int, min_words: int) -> DataFra
         .withColumn("starts", ~F.col("joined") | F.coalesce(F.lag("cut").over(doc), F.lit(False)))
     since = F.col("place") - F.max(F.when(F.col("starts"), F.col("place"))).over(doc)
     numbered = lines.withColumn("since", since) \
-        .withColumn("number", F.sum(((F.col("since") == 0) | (F.col("at") % MOST_LINES == 0)).cast("int")).over(doc))
+        .withColumn("number", F.sum((F.col("since") % MOST_LINES == 0).cast("int")).over(doc))
     listed = F.sort_array(F.collect_list(F.struct("at", "hash")))
     chunks = stored(numbered.groupBy("id", "mark", "number").agg(
         F.min("at").alias("start"), (F.max("at") + 1).alias("end"), F.min_by("back", "at").alias("back"),

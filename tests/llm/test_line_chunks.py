@@ -67,3 +67,12 @@ def test_short_passages_go_whole_wherever_they_are_cut(spark):
         passages.append(passage)
     got = result(spark.createDataFrame(rows, SCHEMA))
     assert [left_of(p, got) for p in passages] == [[1, 1]] * len(passages)
+
+
+def test_passages_in_long_documents_go_whole(spark):
+    # Made up for the test: lines of a long document that has a copy, with a passage across line 512.
+    body = [f"chapter line {i}" for i in range(1200)]
+    passage = [f"passage {i} " + "word " * 20 for i in range(3)]
+    texts = [["first", *passage, "last"], body[:511] + passage + body[511:], ["own", *body[:511], *passage, *body[511:]]]
+    got = result(spark.createDataFrame([(i, "\n".join(t), "") for i, t in enumerate(texts)], SCHEMA))
+    assert left_of(passage, got) == [1, 1, 1] and got[2].text == "own"
