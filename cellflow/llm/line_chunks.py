@@ -22,6 +22,8 @@ from cellflow.session import stored
 MEAN_LINES = 6
 #: Longer chunks are cut here, so that no chunk outgrows a task.
 MOST_LINES = 512
+#: Words in a run, the unit in which whole documents are compared.
+RUN = 5
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -30,9 +32,10 @@ def drop_repeated_chunks(docs: DataFrame, min_lines: int = 2, min_words: int = 5
     """Remove every repeated chunk but its first occurrence (smallest id, then place).
 
     A stretch of adjacent repeated chunks goes if it has at least ``min_lines``
-    lines with words, or at least ``min_words`` words.  With ``keep_copies``, documents that would
-    lose more than this share of their characters stay as they are: they are
-    copies of a document rather than documents with a common passage.
+    lines with words, or at least ``min_words`` words.  With ``keep_copies``, a document stays as it is if what stays
+    of a single other document is at least so similar to it (runs of five words in
+    both, as a share of those in either, estimated from word counts): it is a copy
+    of that document rather than one with common passages.
 
     All columns are kept; ``text_col`` is the remaining text (null stays null),
     and ``removed_lines``, a list of ``start, end`` line numbers from 0, end
@@ -43,7 +46,7 @@ def drop_repeated_chunks(docs: DataFrame, min_lines: int = 2, min_words: int = 5
     keyed = packed.withColumn("mark", F.xxhash64("text"))
     chunks = _repeated_chunks(keyed.select("id", "mark", "text"), min_lines, min_words)
     per_doc = chunks.groupBy("id", "mark").agg(F.sort_array(F.collect_list(
-        F.struct("start", "end", "chunk", "first"))).alias("chunks"))
+        F.struct("start", "end", "chunk", "first", "words"))).alias("chunks"))
     found = stored(
         keyed.alias("d").join(per_doc.alias("c").hint("merge"), F.col("d.id").eqNullSafe(F.col("c.id"))
                               & (F.col("d.mark") == F.col("c.mark")), "left")
@@ -57,26 +60,49 @@ def drop_repeated_chunks(docs: DataFrame, min_lines: int = 2, min_words: int = 5
     # Equal hashes of different bytes: such a chunk isn't removed anywhere.
     unequal = stored(pieces.distinct().groupBy("chunk").agg(F.count(F.lit(1)).alias("texts"))
                      .where("texts > 1").select("chunk"), "unequal-chunks")
-    spared = chunks.join(unequal, "chunk").groupBy("id", "mark").agg(F.collect_set("chunk").alias("spared"))
+    spared = chunks.join(unequal, "chunk").select("id", "mark", "chunk", F.lit(False).alias("copy"))
+    if keep_copies is not None:
+        spared = spared.unionByName(_copies(found, chunks, text_col, keep_copies), allowMissingColumns=True)
+    spared = spared.groupBy("id", "mark").agg(F.collect_set("chunk").alias("spared"), F.max("copy").alias("copy"))
 
     checked = found.alias("d").join(spared.alias("s"), F.col("d.id").eqNullSafe(F.col("s.id"))
                                     & (F.col("d.mark") == F.col("s.mark")), "left").select("d.row", F.filter(
         F.coalesce("d.chunks", F.array().cast(found.schema["chunks"].dataType)),
-        lambda c: ~c["first"] & ~F.coalesce(F.array_contains(F.col("s.spared"), c["chunk"]), F.lit(False)))
+        lambda c: ~c["first"] & ~F.coalesce("s.copy", F.lit(False)) & ~F.coalesce(F.array_contains(F.col("s.spared"), c["chunk"]), F.lit(False)))
         .alias("gone"))
     lines = F.split(text, "\n")
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.exists("gone", lambda c: (c["start"] <= i) & (i < c["end"]))), "\n")
     edited = checked.withColumn("left", F.when(F.size("gone") == 0, text).otherwise(kept))
-    if keep_copies is not None:
-        copy = F.length("left") < (1 - keep_copies) * F.length(text)
-        edited = edited.select("row", F.when(copy, text).otherwise(F.col("left")).alias("left"),
-                               F.when(copy, F.filter("gone", lambda _: F.lit(False))).otherwise(F.col("gone")).alias("gone"))
     gone = F.transform("gone", lambda c: F.struct(c["start"].alias("start"), c["end"].alias("end")))
     names = [c for c in docs.columns if c != "removed_lines"]
     return edited.select(*(F.col("left").alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in names),
                          gone.alias("removed_lines"))
 
 
+def _copies(found: DataFrame, chunks: DataFrame, text_col: str, similar: float) -> DataFrame:
+    """``(id, mark, copy)`` of documents that resemble what stays of a single other document."""
+    def runs(words: Column) -> Column:
+        return F.greatest(words - (RUN - 1), F.lit(1))
+
+    lost = F.aggregate("chunks", F.lit(0).cast("long"), lambda n, c: n + F.when(c["first"], 0).otherwise(c["words"]))
+    sizes = stored(found.where("chunks is not null").select(
+        F.struct("id", "mark").alias("doc"), F.regexp_count(F.col("row").getField(text_col), F.lit(WORD)).alias("words"),
+        lost.alias("lost")).distinct(), "document-sizes")
+    # Where the earlier text is another document's or doesn't go on, the runs across the edge aren't shared.
+    doc = Window.partitionBy("id", "mark").orderBy("start")
+    goes_on = F.coalesce((F.lag("end").over(doc) == F.col("start")) & (F.lag("home").over(doc) == F.col("home")), F.lit(False))
+    shared = chunks.where("not first").withColumn("edge", F.when(goes_on, 0).otherwise(RUN - 1)) \
+        .groupBy(F.struct("id", "mark").alias("doc"), "home").agg(F.greatest(F.sum(F.col("words") - F.col("edge")), F.lit(1)).alias("both"))
+    near = stored(
+        shared.alias("s").join(sizes.alias("d"), F.col("s.doc").eqNullSafe(F.col("d.doc")))
+        .join(sizes.alias("h"), F.col("s.home").eqNullSafe(F.col("h.doc"))).where(~F.col("s.doc").eqNullSafe(F.col("s.home")))
+        .where(F.col("both") >= similar * (runs(F.col("d.words")) + runs(F.col("h.words") - F.col("h.lost")) - F.col("both")))
+        .select("s.doc", "s.home"), "copies")
+    # A document that stays whole itself has more text than was counted here.
+    return near.alias("n").join(near.select(F.col("doc").alias("whole")).distinct(), F.col("n.home").eqNullSafe(F.col("whole")), "left_anti") \
+        .select("doc.id", "doc.mark", F.lit(True).alias("copy"))
+
+
 def _line_pairs(docs: DataFrame, min_words: int) -> DataFrame:
     """Each line with words and the one before it (``back``, ``before``); lines of ``min_words`` words also alone."""
     told = F.filter(F.transform(F.split("text", "\n"), lambda line, i: F.struct(
@@ -109,7 +135,10 @@ def _repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def _repeated_chunks(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """``(id, mark, start, end, chunk, first)`` of first occurrences and of those to remove."""
+    """``(id, mark, start, end, chunk, first, words, home)`` of first occurrences and of those to remove.
+
+    ``home`` is the document with the first occurrence.
+    """
     doc = Window.partitionBy("id", "mark").orderBy("at")
     rarer = F.coalesce(F.col("n") < F.lag("n").over(doc), F.lit(False)) | F.coalesce(F.col("n") < F.lead("n").over(doc), F.lit(False))
     lines = _repeated_lines(docs, min_words).withColumn("joined", F.col("back").isNotNull() & ~rarer) \
@@ -128,7 +157,8 @@ def _repeated_chunks(docs: DataFrame, min_lines: int, min_words: int) -> DataFra
     place = F.struct("id", "mark", "start")
     origin = chunks.groupBy("chunk").agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("n")).where("n > 1")
     repeated = chunks.alias("c").join(origin.alias("o"), F.col("c.chunk").eqNullSafe(F.col("o.chunk"))) \
-        .select("c.*", F.struct("c.id", "c.mark", "c.start").eqNullSafe(F.col("o.origin")).alias("first"))
+        .select("c.*", F.struct("c.id", "c.mark", "c.start").eqNullSafe(F.col("o.origin")).alias("first"),
+                F.struct("o.origin.id", "o.origin.mark").alias("home"))
 
     # Later occurrences that follow one another are one passage, however it was cut, with the blank lines between them.
     doc = Window.partitionBy("id", "mark").orderBy("start")
@@ -139,4 +169,4 @@ def _repeated_chunks(docs: DataFrame, min_lines: int, min_words: int) -> DataFra
         repeated.withColumn("follows", follows).withColumn("passage", F.sum((~F.col("follows")).cast("int")).over(doc))
         .withColumn("enough", enough).where("first or enough")
         .select("id", "mark", F.when(F.col("follows"), F.col("back") + 1).otherwise(F.col("start")).alias("start"), "end",
-                "chunk", "first"), "repeated-chunks")
+                "chunk", "first", "words", "home"), "repeated-chunks")

@@ -76,3 +76,14 @@ def test_passages_in_long_documents_go_whole(spark):
     texts = [["first", *passage, "last"], body[:511] + passage + body[511:], ["own", *body[:511], *passage, *body[511:]]]
     got = result(spark.createDataFrame([(i, "\n".join(t), "") for i, t in enumerate(texts)], SCHEMA))
     assert left_of(passage, got) == [1, 1, 1] and got[2].text == "own"
+
+
+def test_only_copies_of_one_document_stay_whole(spark):
+    # Made up for the test: ten short documents with a common passage, and a document with a near copy.
+    passage = [" ".join(f"common{i}x{k}" for k in range(20)) for i in range(3)]
+    rows = [(i, "\n".join([" ".join(f"own{i}x{k}" for k in range(12)), *passage]), "") for i in range(10)]
+    body = [" ".join(f"body{i}x{k}" for k in range(10)) for i in range(40)]
+    rows += [(10, "\n".join(body), ""), (11, "\n".join([*body, "one more line"]), "")]
+    got = result(spark.createDataFrame(rows, SCHEMA), keep_copies=0.8)
+    assert left_of(passage, got) == [1, 1, 1]
+    assert got[10].text == rows[10][1] and got[11].text == rows[11][1] and got[11].removed_lines == []
