@@ -4,8 +4,8 @@
    packs them best-fit, longest first, one buffer of bounded size at a time.
    Nearly full sequences are final.
 2. The underfull rest of all tasks, now only identifiers and lengths, is packed
-   again as items: many tasks, then fewer, until one task holds the little that
-   is left.  Tokens never move; a sequence is the pieces that share its id.
+   again as items, dealt out anew each round, until one task holds the little that
+   is left or hardly any find a partner.  Tokens never move; a sequence is the pieces that share its id.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from cellflow.session import stored
 SLACK = 0.005
 #: Underfull sequences that one task of a later round packs.
 ITEMS_PER_TASK = 50_000
-#: Tasks of one round whose rest meets in one task of the next.
-FAN_IN = 8
+#: A round that joins a smaller share of its sequences is the last.
+LEAST_JOINED = 0.01
 #: Distinct parts of words whose ids a task remembers.
 CACHED_PARTS = 400_000
 #: Bytes of text that are tokenized and packed at a time.
@@ -200,7 +200,7 @@ def _places(members: list[int], pieces: list[tuple]) -> list[tuple[int, int, int
 
 
 def _merge_underfull(bins: DataFrame, capacity: int) -> DataFrame:
-    """Pack underfull bins as items, in ever fewer tasks; ``(bin, sequence_id, shift)`` for each bin."""
+    """Pack underfull bins as items, in tasks of bounded size; ``(bin, sequence_id, shift)`` for each bin."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for batch in batches for row in batch.to_pylist()]
         out = []
@@ -217,18 +217,17 @@ def _merge_underfull(bins: DataFrame, capacity: int) -> DataFrame:
     items = stored(bins.select("fill", F.array(F.struct("bin", F.lit(0).alias("shift"))).alias("bins")), "underfull")
     done = []
     left = items.count()
-    tasks = FAN_IN * -(-left // ITEMS_PER_TASK)
     while left:
-        tasks = min(-(-left // ITEMS_PER_TASK), -(-tasks // FAN_IN))
-        # Sorting deals rows out alike in every run, whatever order they arrive in.
-        dealt = items.repartition(tasks, F.xxhash64(F.col("bins")[0]["bin"])).sortWithinPartitions("fill", "bins")
+        tasks = -(-left // ITEMS_PER_TASK)
+        # Each round deals anew, so that others meet.  Sorting has the same rows meet in every run, whatever order they
+        # arrive in.
+        dealt = items.repartition(tasks, F.xxhash64(F.col("bins")[0]["bin"], F.lit(len(done)))) \
+            .sortWithinPartitions("fill", "bins")
         packed = stored(dealt.mapInArrow(run, schema), "underfull")
-        if tasks == 1:
+        if tasks == 1 or left - packed.count() < LEAST_JOINED * left:
             done.append(packed)
             break
-        # Nearly full sequences leave.  The bar falls each round: what found no partner among ever more items is
-        # unlikely to find one, and the last task must not receive it all.
-        full = F.col("fill") >= capacity * (1 - SLACK * 2 ** len(done))
+        full = F.col("fill") >= capacity * (1 - SLACK)
         done.append(packed.where(full))
         items = packed.where(~full)
         left = items.count()

@@ -4,10 +4,12 @@ import os
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cellflow.llm import packing
 from cellflow.llm.packing import best_fit, pack_documents
+from cellflow.session import stored
 from cellflow.sources.tables import read_table
 
 
@@ -70,3 +72,20 @@ def test_best_fit_leaves_the_least_room():
             else:
                 room.append(100 - s)
         assert len(got) == len(room) and all(sum(sizes[i] for i in b) <= 100 for b in got)
+
+
+def test_sequences_without_partners_never_meet_in_one_task(spark, monkeypatch):
+    """Sequences over half full can't be joined, however many there are."""
+    monkeypatch.setattr(packing, "ITEMS_PER_TASK", 200)
+    largest = []
+
+    def watched(df, name):
+        out = stored(df, name)
+        largest.append(out.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0])
+        return out
+
+    monkeypatch.setattr(packing, "stored", watched)
+    bins = spark.range(4000).select(F.col("id").alias("bin"), (1100 + F.col("id") % 900).cast("int").alias("fill"))
+    moves = packing._merge_underfull(bins, 2048).collect()
+    assert sorted(r.bin for r in moves) == list(range(4000)) and {r.shift for r in moves} == {0}
+    assert max(largest[1:]) < 400
