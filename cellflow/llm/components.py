@@ -7,6 +7,7 @@ every component is a star around its smallest node.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +40,16 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     return links.select("node", F.col("to").alias("component"))
 
 
+def lowest_linked(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """For each of a few nodes the smallest id connected with it; ``linked`` is their adjacency matrix."""
+    root = ids.copy()
+    while True:  # the smallest id spreads along the links
+        lowest = np.minimum(root, np.where(linked, root[None, :], np.iinfo(np.int64).max).min(axis=1))
+        if (lowest == root).all():
+            return root
+        root = lowest
+
+
 def _state(links: DataFrame) -> tuple:
     row = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "to"))).first()
     return row[0], row[1]

@@ -11,11 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellflow.llm.embedding_dedup import near_duplicate_vectors
 from cellflow.llm.impact_search import build_index, integer_vectors, search
 from cellflow.llm.line_chunks import drop_repeated_chunks
 from cellflow.llm.mixing import mix_sources
 from cellflow.llm.ngram_join import near_duplicates
 from cellflow.llm.packing import pack_documents
+from cellflow.llm.phrases import best_per_language, collocations
 from cellflow.llm.quality import judge_quality
 from cellflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from cellflow.llm.warc import read_archive, record_number, write_archive
@@ -99,3 +101,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = integer_vectors(read_table(spark, data_dir, "embeddings"), scale=256)
     index = stored(build_index(vectors), "impact-index")
     return search(index, vectors.where("id % 50 = 0"), k=5).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most strongly."""
+    best = best_per_language(collocations(read_table(spark, data_dir, "documents"), longest=5, min_count=100), 2000)
+    return best.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of at least 0.95, directly or through others; the smallest id of each is kept."""
+    groups = near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))

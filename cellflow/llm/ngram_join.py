@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cellflow.llm.components import connected_components
+from cellflow.llm.components import connected_components, lowest_linked
 from cellflow.llm.words import shingle_sets, text_slices
 from cellflow.session import stored
 
@@ -315,12 +315,7 @@ def link_block(rows: list[tuple], key: tuple, percent: int) -> list[tuple[int, i
         linked &= side[:, None] != side[None, :]
     weight = linked @ np.array([r[2] for r in rows], np.int64)
     ids = np.array([r[0] for r in rows], np.int64)
-    root = ids.copy()
-    while True:  # the smallest id spreads along the links of this block
-        lowest = np.minimum(root, np.where(linked, root[None, :], np.iinfo(np.int64).max).min(axis=1))
-        if (lowest == root).all():
-            break
-        root = lowest
+    root = lowest_linked(ids, linked)
     return [(int(ids[i]), int(root[i]), int(weight[i])) for i in np.flatnonzero(weight)]
 
 

@@ -75,7 +75,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches):
         texts = pc.fill_null(part.column("text"), "")
         words = Words(texts)
-        same = np.r_[False, (words.code[1:] == words.code[:-1]) & (words.row[1:] == words.row[:-1])]
+        same = words.stutters()
         lines, repeated = _lines(texts)
         distinct = np.unique(words.row * max(1, len(words.distinct)) + words.code) // max(1, len(words.distinct))
         columns = {

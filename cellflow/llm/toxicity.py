@@ -118,7 +118,7 @@ def _segments(words: Words, model: ToxicityModel,
     else:
         scores = np.stack([model.word_scores(words.distinct, k) for k in (0, 1)])[labels[words.row], words.code]
     # A word that repeats its neighbour says nothing new.
-    again = np.r_[False, (words.code[1:] == words.code[:-1]) & (words.row[1:] == words.row[:-1])]
+    again = words.stutters()
     scores[again] = np.minimum(scores[again], -WORD_COST)
     positive = np.concatenate([[0], np.cumsum(scores > 0)])
     for start, end in zip(words.starts.tolist(), words.ends.tolist()):

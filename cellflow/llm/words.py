@@ -51,6 +51,12 @@ class Words:
         self.ends = np.cumsum(self.count)
         self.starts = self.ends - self.count
 
+    def stutters(self) -> np.ndarray:
+        """Per word, whether it repeats the word before it in the same text."""
+        same = np.zeros(len(self.code), bool)
+        same[1:] = (self.code[1:] == self.code[:-1]) & (self.row[1:] == self.row[:-1])
+        return same
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, the same in every task."""
         return hash_strings(self.distinct)[self.code]
