@@ -139,7 +139,7 @@ def _hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for size in np.unique(lengths):
             at = np.flatnonzero(lengths == size)
             x = unit_rows(np.array([vectors[i] for i in at], float))
-            number = scramble(bucket_codes(x).astype(np.uint64) + np.uint64(size) * np.uint64(0x9E3779B97F4A7C15))
+            number = scramble(bucket_codes(x).astype(np.uint64) + scramble(np.array([size], np.uint64)))
             number = number >> np.uint64(4) | np.arange(TABLES, dtype=np.uint64)[None, :, None] << np.uint64(60)
             part = batch.take(pa.array(at))
             yield pa.RecordBatch.from_arrays(

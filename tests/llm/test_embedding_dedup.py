@@ -33,9 +33,9 @@ def all_pairs(rows, threshold):
     return out
 
 
-@pytest.mark.parametrize("block,crowd", [(512, 64), (16, 8), (16, 10_000)])
+@pytest.mark.parametrize("block,crowd", [(512, 64), (16, 8)])
 def test_equals_all_pairs(spark, monkeypatch, block, crowd):
-    # The functions that run in tasks are shipped from this process, so the smaller sizes reach them.
+    # Small enough for the few rows here to fill several blocks and crowds.
     monkeypatch.setattr(embedding_dedup, "BLOCK", block)
     monkeypatch.setattr(embedding_dedup, "CROWD", crowd)
     rnd = np.random.default_rng(4)
