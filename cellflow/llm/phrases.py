@@ -3,8 +3,8 @@
 Phrases are counted as the paths of a suffix tree over words that is never built
 as a whole:
 
-1. *Words.*  Every word is counted.  A phrase is at most as frequent as its rarest
-   word, so suffixes end before a rare word.
+1. *Pairs.*  A phrase is at most as frequent as its rarest pair of neighbours, so
+   suffixes end where a pair is rare.  Pairs are counted by a 32-bit hash.
 2. *Suffixes.*  Each place in a text gives the up to ``longest`` words that follow;
    equal ones of a task travel as one row.
 3. *Vertical partitioning.*  All suffixes with the same first word form a part.  A part
@@ -13,8 +13,8 @@ as a whole:
 4. *Subtrees.*  A task takes as many parts as fit its budget, sorts their suffixes and
    reads each phrase's count off as the total of the leaves below it.
 
-What tasks are sent is bounded: a bitmap of fixed size for the frequent words, which
-lets a few rare ones pass, and the phrases where parts are cut, at most ``longest``
+What tasks are sent is bounded: a bitmap of fixed size for the frequent pairs, which
+lets some rare ones pass, and the phrases where parts are cut, at most ``longest``
 for every ``PART_ROWS`` words of the corpus.
 """
 
@@ -34,7 +34,10 @@ from cellflow.session import stored
 
 BREAKS = b".,;:!?\n\v\f\r"
 BLANKS = b" \t"
-BITMAP_BITS = 27
+#: Hashes of pairs are counted in blocks of ``2 ** BLOCK_BITS``; ``FOLD`` neighbouring ones share a bit of the bitmap.
+HASH_BITS, BLOCK_BITS, FOLD = 32, 20, 32
+#: Counts of one slice are kept up to this number, which stands for "frequent anyway".
+MANY = 4095
 #: Suffixes that one subtree holds at a time.
 PART_ROWS = 400_000
 #: Places of a text that are looked at together.
@@ -58,8 +61,8 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     if not 2 <= longest or min_count < 1:
         raise ValueError("longest must be at least 2 and min_count at least 1")
     source = docs.select(F.coalesce(lang_col, F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_col).alias("text"))
-    words = stored(source.mapInArrow(_count_words, "lang string, word string, hash long, n long")
-                   .groupBy("lang", "word").agg(F.max("hash").alias("hash"), F.sum("n").alias("n")), "word-counts")
+    words = stored(source.mapInArrow(_count_words, "lang string, word string, n long")
+                   .groupBy("lang", "word").agg(F.sum("n").alias("n")), "word-counts")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     frequent = words.where(F.col("n") >= min_count)
     phrases = stored(_phrase_counts(source, frequent, longest, min_count, part_rows), "phrase-counts")
@@ -114,11 +117,6 @@ def _languages(part: pa.RecordBatch, row: np.ndarray) -> tuple[pa.Array, np.ndar
     return coded.dictionary, coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)[row]
 
 
-def _word_hashes(words: pa.Array, languages: pa.Array) -> np.ndarray:
-    """``[language, word]`` hashes."""
-    return scramble(scramble(hash_strings(words))[None, :] + hash_strings(languages)[:, None])
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches):
         words, code, row, _ = split_pieces(part.column("text"))
@@ -128,36 +126,78 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, n = np.unique(lang * len(words) + code, return_counts=True)
         lang, code = np.divmod(pair, len(words))
         yield pa.RecordBatch.from_arrays([
-            languages.take(pa.array(lang)), words.take(pa.array(code)),
-            pa.array(_word_hashes(words, languages)[lang, code].view(np.int64)), pa.array(n, pa.int64())],
-            ["lang", "word", "hash", "n"])
+            languages.take(pa.array(lang)), words.take(pa.array(code)), pa.array(n, pa.int64())], ["lang", "word", "n"])
 
 
-# --- suffixes --------------------------------------------------------------------
+# --- pairs -----------------------------------------------------------------------
+
+def _pair_hashes(words: pa.Array, languages: pa.Array, code: np.ndarray, lang: np.ndarray) -> np.ndarray:
+    """A hash of each word with the next one and its language; the last word has none."""
+    own, tongue = hash_strings(words), hash_strings(languages)
+    mixed = scramble(own[code[:-1]] + tongue[lang[:-1]]) + own[code[1:]]
+    return (scramble(mixed) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
 
-def _frequent_bitmap(frequent: DataFrame) -> np.ndarray:
-    """One bit per hash slot, set for frequent words; the driver gets at most ``2 ** BITMAP_BITS`` bits."""
-    slot = F.shiftrightunsigned("hash", 64 - BITMAP_BITS)
-    rows = frequent.select(slot.alias("slot")).groupBy(F.shiftright("slot", 3).alias("byte")).agg(
-        F.expr("bit_or(shiftleft(1, CAST(slot & 7 AS INT)))").alias("bits")).toArrow()
-    bitmap = np.zeros(1 << BITMAP_BITS - 3, np.uint8)
-    bitmap[rows.column("byte").to_numpy()] = rows.column("bits").to_numpy()
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of each slice's pairs, four bytes a pair: ``(block, pairs)``."""
+    for part in text_slices(batches):
+        words, code, row, piece = split_pieces(part.column("text"))
+        if len(code) < 2:
+            continue
+        languages, lang = _languages(part, row)
+        hashes = _pair_hashes(words, languages, code, lang)[piece[:-1] == piece[1:]]
+        pair, n = np.unique(hashes, return_counts=True)
+        packed = ((pair & (1 << BLOCK_BITS) - 1) << 12 | np.minimum(n, MANY)).astype("<u4")
+        block, first = np.unique(pair >> BLOCK_BITS, return_index=True)
+        offsets = (np.append(first, len(pair)) * 4).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([
+            pa.array(block, pa.int32()),
+            pa.Array.from_buffers(pa.binary(), len(block), [None, pa.py_buffer(offsets), pa.py_buffer(packed)])],
+            ["block", "pairs"])
+
+
+def _frequent_pairs(source: DataFrame, min_count: int) -> np.ndarray:
+    """A bitmap that holds every frequent pair; its size is fixed (16 MB)."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, total = None, np.zeros(1 << BLOCK_BITS, np.int64)
+
+        def done() -> pa.RecordBatch:
+            bits = np.packbits((total >= min_count).reshape(-1, FOLD).any(axis=1), bitorder="little")
+            return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([bits.tobytes()])], ["block", "bits"])
+        for batch in batches:
+            for number, data in zip(batch.column("block").to_pylist(), batch.column("pairs")):
+                if number != block:
+                    if block is not None:
+                        yield done()
+                    block = number
+                    total[:] = 0
+                pairs = np.frombuffer(data.as_buffer(), "<u4")
+                n = (pairs & MANY).astype(np.int64)
+                total[pairs >> 12] += np.where(n == MANY, max(min_count, MANY), n)
+        if block is not None:
+            yield done()
+
+    size = (1 << BLOCK_BITS) // FOLD // 8
+    bitmap = np.zeros(size << HASH_BITS - BLOCK_BITS, np.uint8)
+    counts = source.mapInArrow(_count_pairs, "block int, pairs binary").repartition("block").sortWithinPartitions("block")
+    for row in counts.mapInArrow(add, "block int, bits binary").toLocalIterator():
+        bitmap[row.block * size:(row.block + 1) * size] = np.frombuffer(row.bits, np.uint8)
     return bitmap
 
 
+# --- suffixes --------------------------------------------------------------------
+
 def _suffixes(bitmap, longest: int):
-    """``(lang, suffix, words, n)``: suffixes of at least two frequent words, equal ones of a slice as one row."""
+    """``(lang, suffix, words, n)``: suffixes of frequent pairs, equal ones of a slice as one row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             words, code, row, piece = split_pieces(part.column("text"))
-            if not len(code):
+            if len(code) < 2:
                 continue
             languages, lang = _languages(part, row)
-            slot = _word_hashes(words, languages) >> np.uint64(64 - BITMAP_BITS)
-            known = (bitmap.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            known = known[lang, code]
+            slot = _pair_hashes(words, languages, code, lang) // FOLD
             joined = np.zeros(len(code), bool)  # whether a phrase may go on from this word to the next
-            joined[:-1] = known[:-1] & known[1:] & (piece[:-1] == piece[1:])
+            joined[:-1] = (bitmap.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool) & (piece[:-1] == piece[1:])
             for start in range(0, len(code), PLACES):
                 at = start + np.flatnonzero(joined[start:start + PLACES])
                 columns, going = [code[at]], np.ones(len(at), bool)
@@ -202,8 +242,7 @@ def _sorted_paths(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 def _phrase_counts(source: DataFrame, frequent: DataFrame, longest: int, min_count: int, part_rows: int) -> DataFrame:
     """``(lang, phrase, words, n)`` of every phrase of two or more words that is frequent enough."""
-    context = source.sparkSession.sparkContext
-    bitmap = context.broadcast(_frequent_bitmap(frequent))
+    bitmap = source.sparkSession.sparkContext.broadcast(_frequent_pairs(source, min_count))
     suffixes = stored(source.mapInArrow(_suffixes(bitmap, longest), "lang string, suffix string, words int, n long"),
                       "suffixes")
     # The phrases at which parts are cut: each stands for more than part_rows suffixes.
@@ -222,7 +261,7 @@ def _phrase_counts(source: DataFrame, frequent: DataFrame, longest: int, min_cou
             placed.where((F.col("depth") == depth + 1) & (F.col("words") > depth))
             .groupBy("lang", F.substring_index("suffix", " ", depth + 1).alias("phrase")).agg(F.sum("n").alias("n"))
             .where(F.col("n") > part_rows), "cut-phrases")
-    part = F.xxhash64("lang", F.expr("substring_index(suffix, ' ', depth)"))
+    part = F.hash("lang", F.expr("substring_index(suffix, ' ', depth)"))
     counted = (placed.select(part.alias("part"), "depth", "lang", "suffix", "n").repartition("part")
                .sortWithinPartitions("part")
                .mapInArrow(_subtrees(longest, min_count, part_rows), "lang string, phrase string, words int, n long"))
