@@ -252,11 +252,10 @@ def _phrase_counts(source: DataFrame, frequent: DataFrame, longest: int, min_cou
         if cut.isEmpty():
             break
         cuts.append(cut.withColumn("words", F.lit(depth)))
-        here = F.substring_index("suffix", " ", depth)
-        mark = F.broadcast(cut.select(F.col("lang").alias("cut_lang"), F.col("phrase").alias("cut_phrase")))
-        placed = placed.join(mark, (F.col("lang") == F.col("cut_lang")) & (here == F.col("cut_phrase")), "left") \
-            .withColumn("depth", F.when(F.col("cut_phrase").isNotNull(), depth + 1).otherwise(F.col("depth"))) \
-            .drop("cut_lang", "cut_phrase")
+        # A phrase never holds a line end, so the two parts of a key can't be mistaken.
+        keys = [f"{row.phrase}\n{row.lang}" for row in cut.toLocalIterator()]
+        here = F.concat(F.substring_index("suffix", " ", depth), F.lit("\n"), "lang")
+        placed = placed.withColumn("depth", F.when(here.isin(keys), depth + 1).otherwise(F.col("depth")))
         cut = stored(
             placed.where((F.col("depth") == depth + 1) & (F.col("words") > depth))
             .groupBy("lang", F.substring_index("suffix", " ", depth + 1).alias("phrase")).agg(F.sum("n").alias("n"))
