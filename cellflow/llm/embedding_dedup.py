@@ -6,8 +6,8 @@ Hadamard transform.  Its hash is the axis, with sign, that it then lies closest
 
 *Multiprobe.*  Where a vector lies nearly as close to a second axis, a similar one may
 have fallen there.  Each vector therefore enters its ``PROBES`` likeliest buckets in
-each of ``TABLES`` tables.  At a cosine of 0.95 and 64 dimensions this misses about one
-pair in 2000.
+each of ``TABLES`` tables.  At a cosine of 0.95 and 64 dimensions this misses fewer than
+one pair in 1000.
 
 *Verification.*  Vectors that share a bucket are compared exactly, in blocks of bounded
 size that Spark deals out.  A pair that shares several buckets counts in the first only.
@@ -32,9 +32,11 @@ from cellflow.llm.components import connected_components, lowest_linked
 from cellflow.llm.words import scramble
 from cellflow.session import stored
 
-FUNCTIONS = 3
+FUNCTIONS = 4
 TABLES = 8
-PROBES = 3
+PROBES = 6
+#: Axes of one function that a probe may take, nearest first.
+AXES = 3
 BLOCK = 512
 #: Buckets with more classes than this get a centre.
 CROWD = 64
@@ -105,7 +107,7 @@ def bucket_codes(x: np.ndarray) -> np.ndarray:
     size = max(4, 1 << (x.shape[1] - 1).bit_length())
     x = np.pad(x, ((0, 0), (0, size - x.shape[1])))
     signs = np.random.default_rng(_SEED)
-    steps = np.array([s for s in itertools.product(range(PROBES), repeat=FUNCTIONS) if sum(s) < PROBES])
+    steps = np.array([s for s in itertools.product(range(AXES), repeat=FUNCTIONS) if sum(s) <= AXES])
     out = []
     for _ in range(TABLES):
         axes, loss = [], []
@@ -113,7 +115,7 @@ def bucket_codes(x: np.ndarray) -> np.ndarray:
             turned = x
             for flip in signs.choice([-1.0, 1.0], (3, size)):
                 turned = hadamard(turned * flip)
-            nearest = np.argpartition(-np.abs(turned), PROBES, axis=1)[:, :PROBES]
+            nearest = np.argpartition(-np.abs(turned), AXES, axis=1)[:, :AXES]
             value = np.take_along_axis(turned, nearest, 1)
             order = np.argsort(-np.abs(value), axis=1)
             nearest, value = np.take_along_axis(nearest, order, 1), np.take_along_axis(value, order, 1)

@@ -70,4 +70,4 @@ def test_pairs_at_the_threshold_share_a_bucket():
     b -= (a * b).sum(axis=1, keepdims=True) * a
     b = 0.95 * a + math.sqrt(1 - 0.95 ** 2) * b / np.linalg.norm(b, axis=1, keepdims=True)
     x, y = bucket_codes(a), bucket_codes(b)
-    assert (x[:, :, :, None] == y[:, :, None, :]).any(axis=(1, 2, 3)).mean() > 0.998
+    assert (x[:, :, :, None] == y[:, :, None, :]).any(axis=(1, 2, 3)).mean() > 0.999
