@@ -24,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -212,7 +213,6 @@ def _fold_stream(batches):
     Only the current component's cells are held in memory, so a component
     with very many changes (a hot counter) is streamed, never collected.
     """
-    cols = ["kind", "row_key", "family", "qualifier", "value", "ts", "seq", "applied"]
     group = None
     last_seq = None
     state: dict = {}
@@ -224,9 +224,9 @@ def _fold_stream(batches):
         for fam, qual in written:
             out.append(("cell", group[0], fam, qual, state[(fam, qual)], version[(fam, qual)], None, None))
 
-    for pdf in batches:
+    for batch in batches:
         for (row_key, comp, kind, seq, op, fam, qual, value, cfam, cqual, cop, cval) in zip(
-                *(pdf[c].tolist() for c in STREAM_COLUMNS)):
+                *(batch.column(c).to_pylist() for c in STREAM_COLUMNS)):
             if (row_key, comp) != group:
                 if group is not None:
                     flush()
@@ -236,25 +236,23 @@ def _fold_stream(batches):
             last_seq = seq if kind == 1 else None
             target = (fam, qual)
             if kind == 0:
-                state[target] = bytes(value)
+                state[target] = value
                 version[target] = seq
                 continue
-            value = bytes(value)
             applied = False
             if op == "put":
                 state[target] = value
                 applied = True
             elif op == "check_put":
                 stored = state.get((cfam, cqual))
-                expected = None if cval is None else bytes(cval)
                 if stored is None:
-                    ok = expected is None
-                elif expected is None:
+                    ok = cval is None
+                elif cval is None:
                     ok = False
                 elif cop == "equal":
-                    ok = stored == expected
+                    ok = stored == cval
                 else:  # greater: the given value is greater than the stored bytes
-                    ok = expected > stored
+                    ok = cval > stored
                 if ok:
                     state[target] = value
                     applied = True
@@ -274,12 +272,19 @@ def _fold_stream(batches):
                 version[target] = seq
             out.append(("change", row_key, None, None, None, None, seq, applied))
         if len(out) >= 10_000:
-            yield pd.DataFrame(out, columns=cols)
+            yield _fold_batch(out)
             out = []
     if group is not None:
         flush()
     if out:
-        yield pd.DataFrame(out, columns=cols)
+        yield _fold_batch(out)
+
+
+def _fold_batch(rows: list[tuple]) -> pa.RecordBatch:
+    """Typed columns, so that numbers beside nulls stay exact 64-bit integers."""
+    kinds = [pa.string(), pa.string(), pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64(), pa.bool_()]
+    names = ["kind", "row_key", "family", "qualifier", "value", "ts", "seq", "applied"]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
 
 
 def ordered_apply(cells: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -318,7 +323,7 @@ def ordered_apply(cells: DataFrame, changes: DataFrame) -> tuple[DataFrame, Data
               .repartition("row_key", "comp")
               .sortWithinPartitions("row_key", "comp", "kind", "seq"))
     # Cells and flags are read apart: fold once for both.
-    folded = stream.mapInPandas(_fold_stream, FOLD_SCHEMA).checkpoint(eager=True)
+    folded = stream.mapInArrow(_fold_stream, FOLD_SCHEMA).checkpoint(eager=True)
     written = folded.where(F.col("kind") == "cell").select(*CELL_KEY, "ts", "value")
     flags = folded.where(F.col("kind") == "change").select("seq", "row_key", "applied")
     return written, flags

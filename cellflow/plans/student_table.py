@@ -313,6 +313,11 @@ def index_build_job(spark: SparkSession, student_cells: DataFrame, index_root: s
     return publish(spark, birthplace_index(student_cells), index_root, order=["index_value", "row_key"])
 
 
+def stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published birthplace index; sorted by birthplace, so that a request reads only its part of the files."""
+    return birthplace_index_build(spark, data_dir)
+
+
 SCORE_CTE = """sc AS (
   SELECT row_key, CASE WHEN regexp_full_match(trim(try(decode(value)), ' '), '-?[0-9]+(\\.[0-9]+)?')
                        THEN trim(try(decode(value)), ' ')::DOUBLE END AS score
@@ -327,7 +332,7 @@ FROM idx LEFT JOIN sc USING (row_key) GROUP BY index_value"""
 def birthplace_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest, lowest and mean score per birthplace, read through the birthplace index."""
     c = cells(spark, data_dir)
-    return IX.indexed_stats(birthplace_index(c), c, *SCORE)
+    return IX.indexed_stats(stored_index(spark, data_dir), c, *SCORE)
 
 
 INDEX_LOOKUP_SQL = f"""WITH {CURRENT_CELLS_CTE}, {BIRTHPLACE_INDEX_CTE}
@@ -338,7 +343,7 @@ WHERE index_value IN ('Varnholm', 'Lindqvåg')"""
 def index_lookup(spark: SparkSession, data_dir: str, places=("Varnholm", "Lindqvåg")) -> DataFrame:
     """Current cells of the students indexed under the given birthplaces."""
     c = cells(spark, data_dir)
-    return IX.index_lookup(birthplace_index(c), c, places).select(
+    return IX.index_lookup(stored_index(spark, data_dir), c, places).select(
         "index_value", "row_key", "family", "qualifier", "value")
 
 
@@ -351,7 +356,7 @@ def indexed_score_request(spark: SparkSession, data_dir: str, place: str = "Varn
                           stat: str = "max") -> DataFrame:
     """One statistic of one birthplace's scores; an unknown statistic name is an error."""
     c = cells(spark, data_dir)
-    return IX.indexed_stat(birthplace_index(c), c, place, stat, *SCORE)
+    return IX.indexed_stat(stored_index(spark, data_dir), c, place, stat, *SCORE)
 
 
 def _stat_sql(stat: str) -> str:

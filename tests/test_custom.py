@@ -43,3 +43,22 @@ def test_global_aggregate(spark):
                            lambda a, b: (a[0] + b[0], a[1] + b[1]), lambda s: (s[0], s[1], s[0] / s[1]),
                            "total long, n long, mean double").collect()
     assert [tuple(r) for r in out] == [(45, 9, 5.0)]
+
+
+def test_functions_see_exact_values(spark, monkeypatch):
+    """Longs beyond the reach of floats, nulls, bytes and times arrive as they are, also through the aggregate."""
+    from cellflow.operators import custom as cu
+
+    monkeypatch.setattr(cu, "HELD_KEYS", 2)
+    schema = "k long, v long, b binary, t timestamp"
+    big = 2 ** 60 + 1
+    rows = [(big, big, b"x", None), (big, None, None, None), (None, 5, b"", None), (3, -big, b"y", None)] * 3
+    df = spark.createDataFrame(rows, schema).repartition(2)
+    seen = cu.custom_map(df, lambda r: (repr((r["k"], r["v"], r["b"], r["t"])),), "seen string").collect()
+    assert sorted(r.seen for r in seen) == sorted(map(repr, rows))
+    assert cu.custom_filter(df, lambda r: r["v"] is None).collect() == [(big, None, None, None)] * 3
+    keyed = cu.custom_key_by(df, lambda r: r["v"] and r["v"] + 1, "long", "next").select("next").distinct().collect()
+    assert {r.next for r in keyed} == {big + 1, None, 6, 1 - big}
+    sums = cu.custom_aggregate(df, ["k"], lambda: 0, lambda s, r: s + (r["v"] or 0), lambda a, b: a + b,
+                               lambda s: (s,), "k long, total long").collect()
+    assert {(r.k, r.total) for r in sums} == {(big, 3 * big), (None, 15), (3, -3 * big)}

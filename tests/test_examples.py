@@ -19,6 +19,8 @@ def L8(n: int) -> bytes:
     return n.to_bytes(8, "big", signed=True)
 
 
+CELL_SCHEMA = "row_key string, family string, qualifier string, ts long, value binary"
+
 # Student rows, names and addresses below are made up for the tests; one student has no name.
 STUDENTS = [
     ("pupil-21", "Orla Tamblyn", "F", 17, "paints boats", "Quarry Row"),
@@ -96,38 +98,35 @@ def changes_df(spark, rows):
               "check_family string, check_qualifier string, check_op string, check_value binary")
 
 
-def test_conditional_puts_twice(spark):
-    cells = spark.createDataFrame(
-        [("stu_001", "more_info", "add", 0, b"north"), ("stu_002", "basic_info", "age", 0, b"28")],
-        "row_key string, family string, qualifier string, ts long, value binary")
+def test_conditional_puts_see_earlier_ones(spark):
+    """A desk is claimed while free, a claim on a taken desk fails, and bids must beat the stored one."""
+    cells = spark.createDataFrame([("desk", "bids", "best", 7, b"m")], CELL_SCHEMA)
+    late = 2 ** 60  # numbers that a float can't hold
+    claim = ("check_put", "desk", "use", "owner")
     ch = changes_df(spark, [
-        (1, "check_put", "stu_001", "more_info", "add", b"south", "more_info", "add", "equal", b"north"),
-        (2, "check_put", "stu_001", "more_info", "add", b"south", "more_info", "add", "equal", b"north"),
-        (3, "check_put", "stu_002", "basic_info", "age", b"29", "basic_info", "age", "greater", b"29"),
-        (4, "check_put", "stu_002", "basic_info", "age", b"29", "basic_info", "age", "greater", b"29"),
+        (late + 1, *claim, b"kit", "use", "owner", "equal", None),
+        (late + 3, *claim, b"ula", "use", "owner", "equal", None),
+        (late + 5, *claim, b"", "use", "owner", "equal", b"kit"),
+        (late + 6, "check_put", "desk", "bids", "best", b"mm", "bids", "best", "greater", b"mm"),
+        (late + 7, "check_put", "desk", "bids", "best", b"z", "bids", "best", "greater", b"ma"),
+        (late + 8, "check_put", "desk", "log", "last", b"sold", "bids", "best", "equal", b"mm"),
     ])
     written, flags = MU.ordered_apply(cells, ch)
-    assert sorted((r.seq, r.applied) for r in flags.collect()) == [(1, True), (2, False), (3, True), (4, False)]
-    assert sorted((r.row_key, bytes(r.value)) for r in written.collect()) == [
-        ("stu_001", b"south"), ("stu_002", b"29")]
+    assert {r.seq - late: r.applied for r in flags.collect()} == {1: True, 3: False, 5: True, 6: True, 7: False, 8: True}
+    assert {(r.qualifier, r.ts - late, bytes(r.value)) for r in written.collect()} == {
+        ("owner", 5, b""), ("best", 6, b"mm"), ("last", 8, b"sold")}
 
 
-def test_append_and_increment(spark):
-    cells = spark.createDataFrame(
-        [("stu_003", "more_info", "add", 0, b"north"), ("stu_005", "basic_info", "age", 0, L8(28)),
-         ("stu_006", "basic_info", "age", 0, b"28")],
-        "row_key string, family string, qualifier string, ts long, value binary")
-    ch = changes_df(spark, [
-        (1, "append", "stu_003", "more_info", "add", b"-gate", None, None, None, None),
-        (1, "append", "stu_003", "more_info", "add", b"-gate", None, None, None, None),
-        (2, "increment", "stu_005", "basic_info", "age", L8(10), None, None, None, None),
-        (3, "increment", "stu_006", "basic_info", "age", L8(1), None, None, None, None),
-        (4, "increment", "stu_007", "more_info", "visits", L8(-5), None, None, None, None),
-    ])
-    app = MU.append(cells, ch).collect()
-    assert [(r.row_key, bytes(r.value)) for r in app] == [("stu_003", b"north-gate")]
-    inc = {r.row_key: (r.value, r.status) for r in MU.increment(cells, ch).collect()}
-    assert inc == {"stu_005": (38, "ok"), "stu_006": (None, "not_a_counter"), "stu_007": (-5, "ok")}
+def test_appends_follow_seq_and_increments_add_up(spark):
+    letters = "quiet harbour"
+    cells = spark.createDataFrame([("sum", "n", "text", 1, b"12"), ("sum", "n", "big", 1, L8(2 ** 62))], CELL_SCHEMA)
+    none = (None,) * 4
+    spelled = [(i, "append", "word", "w", "spelling", c.encode(), *none) for i, c in enumerate(letters)]
+    added = [(100 + i, "increment", "sum", "n", q, L8(i), *none) for i in range(1, 10) for q in ("text", "big", "new")[i % 3:][:1]]
+    ch = changes_df(spark, spelled[::-1] + added + spelled[:4] + added[:4])
+    assert [bytes(r.value) for r in MU.append(cells, ch).collect()] == [letters.encode()]
+    inc = {r.qualifier: (r.value, r.status) for r in MU.increment(cells, ch).collect()}
+    assert inc == {"text": (None, "not_a_counter"), "big": (2 ** 62 + 1 + 4 + 7, "ok"), "new": (2 + 5 + 8, "ok")}
 
 
 def test_changes_contain_reads_only_changes(spark):
@@ -139,24 +138,29 @@ def test_changes_contain_reads_only_changes(spark):
 
 
 def test_index_stats(spark):
-    cells = spark.createDataFrame([
-        ("row-01", "basic_info", "birthplace", 0, b"south"), ("row-01", "basic_info", "fractional", 0, b"555"),
-        ("row-02", "basic_info", "birthplace", 0, b"east"),
-        ("row-03", "basic_info", "fractional", 0, b"556"),
-        ("stu_001", "basic_info", "birthplace", 0, b"south"), ("stu_001", "basic_info", "fractional", 0, b" 575 "),
-        ("stu_002", "basic_info", "birthplace", 0, b"west"), ("stu_002", "basic_info", "fractional", 0, b"-3"),
-        ("stu_003", "basic_info", "birthplace", 0, b"west"), ("stu_003", "basic_info", "fractional", 0, b"-7.5"),
-        ("stu_003", "basic_info", "fractional", 1, b"n/a"),
-    ], "row_key string, family string, qualifier string, ts long, value binary")
-    idx = IX.index_build(cells, "basic_info", "birthplace")
-    assert idx.count() == 5
-    stats = {r.birthplace: tuple(r)[1:] for r in IX.indexed_stats(idx, cells, "basic_info", "fractional").collect()}
-    assert stats["south"] == (2, 2, 575.0, 555.0, 565.0)
-    assert stats["east"] == (1, 0, None, None, None)
-    assert stats["west"] == (2, 1, -3.0, -3.0, -3.0)
+    """Forty students by rule: each lives in one of four places; some moved, some scores can't be read."""
+    cells, scores = [], {}
+    for i in range(40):
+        place, score = f"isle {i % 4}", round((i * 37 % 23 - 11) * 1.5, 1)
+        if i % 5 == 0:
+            cells.append((f"p{i}", "basic_info", "birthplace", 1, b"left behind"))
+        cells.append((f"p{i}", "basic_info", "birthplace", 2, place.encode()))
+        readable = i % 4 != 3 and i % 7 != 0
+        cells.append((f"p{i}", "basic_info", "fractional", 1, f" {score} ".encode()))
+        if not readable:
+            cells.append((f"p{i}", "basic_info", "fractional", 2, b"?"))
+        scores.setdefault(place, []).extend([score] if readable else [])
+    cells = spark.createDataFrame(cells, CELL_SCHEMA)
+    index = IX.index_build(cells, "basic_info", "birthplace")
+    assert index.count() == 40
+    stats = {r.birthplace: tuple(r)[1:] for r in IX.indexed_stats(index, cells, "basic_info", "fractional").collect()}
+    assert stats.keys() == scores.keys() and stats["isle 3"] == (10, 0, None, None, None)
+    for place in ("isle 0", "isle 1", "isle 2"):
+        s = scores[place]
+        assert stats[place] == (10, len(s), max(s), min(s), pytest.approx(sum(s) / len(s), abs=1e-5))
     with pytest.raises(ValueError):
-        IX.indexed_stat(idx, cells, "south", "median", "basic_info", "fractional")
-    assert IX.indexed_stat(idx, cells, "nowhere", "max", "basic_info", "fractional").count() == 0
+        IX.indexed_stat(index, cells, "isle 1", "median", "basic_info", "fractional")
+    assert IX.indexed_stat(index, cells, "left behind", "max", "basic_info", "fractional").count() == 0
 
 
 def test_set_operations(spark):
