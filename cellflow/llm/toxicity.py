@@ -5,7 +5,8 @@ its 3 to 6 letter beginnings.  The toxic share of a word has a Dirichlet prior
 centred on the share of its longest beginning, which in turn has one centred on
 the next shorter, down to the share of all documents.  Rare and unseen words so
 borrow from their word family, and the log-odds of the share, less a constant,
-score the word.  Counts live in a hashed table of fixed size.
+score the word.  The table of counts grows with the vocabulary of the labelled
+documents: 16 bytes for each word or beginning that at least ``MIN_DOCS`` of them have.
 
 *Segments.*  One linear pass over a document finds all its maximal scoring
 segments: passages whose score no extension or cut can raise.
@@ -32,7 +33,8 @@ from pyspark.sql import functions as F
 from cellflow.llm.words import Words, hash_strings, scramble, text_slices
 from cellflow.session import stored
 
-TABLE_BITS = 20
+#: Labelled documents that must have a word or beginning for it to count by itself.
+MIN_DOCS = 2
 BEGINNINGS = (3, 4, 5, 6)
 PRIOR_STRENGTH = 5.0
 #: Taken from every word's log-odds, so that words of no or faint colour end a segment.
@@ -46,8 +48,9 @@ BIN_WIDTH = 0.05
 
 @dataclass
 class ToxicityModel:
-    """``toxic`` and ``harmless`` hold document counts per hashed word or beginning (4 MB each)."""
+    """``toxic`` and ``harmless`` hold document counts of the words and beginnings whose sorted hashes are ``keys``."""
 
+    keys: np.ndarray
     toxic: np.ndarray
     harmless: np.ndarray
     share: float
@@ -61,7 +64,10 @@ class ToxicityModel:
         """Log-odds less the word cost; ``without`` takes one document of that label, holding all words, back out."""
         share = np.full(len(words), self.share)
         for key in _keys(words):
-            toxic, harmless = self.toxic[key] - (without == 1), self.harmless[key] - (without == 0)
+            place = np.searchsorted(self.keys, key)
+            known = self.keys[place] == key
+            toxic = np.where(known, self.toxic[place], 0) - (without == 1)
+            harmless = np.where(known, self.harmless[place], 0) - (without == 0)
             toxic, all_ = np.maximum(toxic, 0), np.maximum(toxic, 0) + np.maximum(harmless, 0)
             share = (toxic + PRIOR_STRENGTH * share) / (all_ + PRIOR_STRENGTH)
         return np.log(share / (1 - share)) - math.log(self.share / (1 - self.share)) - WORD_COST
@@ -74,33 +80,34 @@ class ToxicityModel:
 
 
 def _keys(words: pa.Array) -> Iterator[np.ndarray]:
-    """Table entries of each word's beginnings, shortest first, and of the word itself."""
+    """Hashes of each word's beginnings, shortest first, and of the word itself."""
     plain = pc.utf8_trim(pc.utf8_lower(words), EDGES)
     for n in (*BEGINNINGS, None):
         part = plain if n is None else pc.utf8_slice_codeunits(plain, 0, n)
-        yield (scramble(hash_strings(part) + np.uint64(n or 0)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+        yield scramble(hash_strings(part) + np.uint64(n or 0)) >> np.uint64(1)  # fits a signed long
 
 
 def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
     """All maximal scoring segments ``(start, end, score)`` in one pass (Ruzzo and Tompa's linear-time scan)."""
-    found: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum after
+    # Start, end, sum before, sum after, and the nearest earlier segment that starts from a lower sum.
+    found: list[tuple[int, int, float, float, int]] = []
     total = 0.0
     for i, score in enumerate(scores):
         before, total = total, total + score
         if score <= 0:
             continue
-        start, left = i, before
-        while found:
+        start, left, k = i, before, len(found) - 1
+        while True:
             # A segment joins the new one if it starts lower and ends no higher; higher starts can never join.
-            k = len(found) - 1
             while k >= 0 and found[k][2] >= left:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= total:
                 break
-            start, left = found[k][0], found[k][2]
+            start, left, lower = found[k][0], found[k][2], found[k][4]
             del found[k:]
-        found.append((start, i + 1, left, total))
-    return [(start, end, high - low) for start, end, low, high in found]
+            k = lower
+        found.append((start, i + 1, left, total, k))
+    return [(start, end, high - low) for start, end, low, high, _ in found]
 
 
 def _runs(scores: np.ndarray, start: int, end: int) -> tuple[list[float], np.ndarray]:
@@ -133,7 +140,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text_col: str = "text", lab
                  on: str = "doc_id") -> ToxicityModel:
     """Learn from every labelled document (labels 0 and 1; others are ignored).
 
-    The driver receives the table of counts and a histogram, both of fixed size.
+    The driver receives the table of counts, which grows with the vocabulary, and a histogram of fixed size.
     Without labels of both kinds, every text gets the same score.
     """
     marks = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(on).alias("key")).agg(
@@ -142,32 +149,31 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text_col: str = "text", lab
                     .select("text", "label"), "toxicity-training")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((2, 1 << TABLE_BITS), np.int32)
-        totals = np.zeros(2, np.int64)
         for part in text_slices(batches):
             words = Words(part.column("text"))
             label = part.column("label").to_numpy()
-            totals += np.bincount(label, minlength=2)
-            once = np.unique(words.row * max(1, len(words.distinct)) + words.code)
-            row, code = np.divmod(once, max(1, len(words.distinct)))
+            size = max(1, len(words.distinct))
+            row, code = np.divmod(np.unique(words.row * size + words.code), size)
             for key in _keys(words.distinct):
-                pairs = np.unique(row << TABLE_BITS | key[code])
-                entry, kind = pairs & (1 << TABLE_BITS) - 1, label[pairs >> TABLE_BITS]
-                for k in (0, 1):
-                    np.add.at(table[k], entry[kind == k], 1)
-        used = np.flatnonzero(table.any(axis=0))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.r_[used, -1], pa.int32()), pa.array(np.r_[table[1][used], totals[1]], pa.int64()),
-             pa.array(np.r_[table[0][used], totals[0]], pa.int64())], ["entry", "toxic", "harmless"])
-
-    counts = marked.mapInArrow(count, "entry int, toxic long, harmless long").groupBy("entry").agg(
-        F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless")).toArrow()
-    entry, toxic, harmless = (counts.column(i).to_numpy() for i in range(3))
-    totals = (int(toxic[entry < 0].sum()), int(harmless[entry < 0].sum()))
-    tables = np.zeros((2, 1 << TABLE_BITS), np.float32)
-    tables[0, entry[entry >= 0]], tables[1, entry[entry >= 0]] = toxic[entry >= 0], harmless[entry >= 0]
+                different, number = np.unique(key, return_inverse=True)
+                size = max(1, len(different))
+                doc, entry = np.divmod(np.unique(row * size + number[code]), size)
+                toxic = np.bincount(entry, label[doc], len(different)).astype(np.int32)
+                every = np.bincount(entry, minlength=len(different)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(different.view(np.int64)), pa.array(toxic), pa.array(every - toxic)], ["entry", "toxic", "harmless"])
+
+    counts = marked.mapInArrow(count, "entry long, toxic int, harmless int").groupBy("entry").agg(
+        F.sum("toxic").cast("float").alias("toxic"), F.sum("harmless").cast("float").alias("harmless")) \
+        .where(F.col("toxic") + F.col("harmless") >= MIN_DOCS).toArrow()
+    keys, toxic, harmless = (counts.column(i).to_numpy() for i in range(3))
+    order = np.argsort(keys)
+    number = {r.label: r["count"] for r in marked.groupBy("label").count().collect()}
+    totals = number.get(1, 0), number.get(0, 0)
     share = (totals[0] + 1) / (sum(totals) + 2)
-    model = ToxicityModel(tables[0], tables[1], share, offset=math.log(share / (1 - share)))
+    # The last key is larger than any hash: a search for one always ends at an entry.
+    model = ToxicityModel(np.append(keys[order].view(np.uint64), np.uint64(2 ** 64 - 1)), np.append(toxic[order], 0),
+                          np.append(harmless[order], 0), share, offset=math.log(share / (1 - share)))
     if 0 in totals:
         model.slope = 0.0
         return model

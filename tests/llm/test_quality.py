@@ -36,6 +36,12 @@ def test_counts_of_odd_texts(spark):
     assert judge_quality(docs.limit(0)).collect() == []
 
 
+def test_slice_without_words(spark):
+    """All texts of one task are null, empty or blank."""
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, " \n")], "doc_id long, text string").coalesce(1)
+    assert {r.n_words for r in judge_quality(docs).collect()} == {0}
+
+
 def test_agrees_with_labels(spark, sf_mid):
     judged = judge_quality(read_table(spark, sf_mid, "documents")).join(read_table(spark, sf_mid, "labels"), "doc_id")
     right = (F.col("p_good") >= 0.5) == (F.col("quality") == 1)

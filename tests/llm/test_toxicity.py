@@ -1,11 +1,12 @@
 """Segment search against a quadratic search, and accuracy on documents held out from training."""
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from cellflow.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
+from cellflow.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity, toxicity_column
 from cellflow.sources.tables import read_table
 
 
@@ -33,6 +34,28 @@ def test_segments_equal_the_recursive_definition():
         assert [g[2] for g in got] == pytest.approx([w[2] for w in want])
 
 
+def test_segment_search_is_linear():
+    """Falling sums once made every segment look at all earlier ones."""
+    def seconds(n):
+        start = time.perf_counter()
+        assert len(maximal_segments([1.0, -1.5] * n)) == n
+        return time.perf_counter() - start
+    assert min(seconds(80_000) for _ in range(3)) < 20 * min(seconds(10_000) for _ in range(3))
+
+
+def test_slice_without_words(spark):
+    """All texts of one task are null, empty or blank."""
+    rows = [(i, "tea and ships" if i % 2 else "grumbo zilch", "x") for i in range(20)]
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(20)] + [(50, 0), (51, 1)], "doc_id long, toxic int")
+    blank = spark.createDataFrame([(50, None, "x"), (51, "", "x"), (52, " \n\t", "x")], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame(rows, blank.schema).coalesce(1).unionByName(blank.coalesce(1))
+    model = fit_toxicity(docs, labels)
+    assert len({r.score for r in score_toxicity(blank.coalesce(1), model).collect()}) == 1
+    assert blank.coalesce(1).where(toxicity_column("text", spark, model) < 0.5).count() == 3
+    none = fit_toxicity(blank.coalesce(1), labels)
+    assert len({r.score for r in score_toxicity(docs, none).collect()}) == 1
+
+
 def test_held_out_documents(spark, sf_large):
     docs, labels = read_table(spark, sf_large, "documents"), read_table(spark, sf_large, "labels")
     part = F.pmod(F.xxhash64("doc_id"), F.lit(4))
