@@ -2,10 +2,10 @@
 
 import pytest
 
-from cellflow.plans import loans, mutation_log, notes, readings, student_lines, student_table, table_admin
+from cellflow.plans import deliveries, history, loans, mutation_log, notes, readings, student_lines, student_table, table_admin
 from tests.oracle import assert_same, duck
 
-MODULES = [student_table, loans, readings, student_lines, mutation_log, notes, table_admin]
+MODULES = [deliveries, history, student_table, loans, readings, student_lines, mutation_log, notes, table_admin]
 
 
 def _pairs():
