@@ -26,10 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
-from cellflow.operators import index as IX
+from cellflow.functions.bytes import decode_utf8
 from cellflow.operators import mutations as MU
 from cellflow.operators import text as TX
 from cellflow.operators.cells import CELL_KEY
+from cellflow.sources.sinks import current_version, publish_folder, read_published, write_part
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 BATCH_COLUMN = "batch_id"
@@ -159,49 +160,144 @@ def start_cell_upsert(changes: DataFrame, out_root: str, checkpoint: str, trigge
     return _start(changes.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def _deltas(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+COMPACTED = "compacted"
+DELTA_SCHEMA = "row_key string, family string, qualifier string, seq long, value binary"
+ENTRY_SCHEMA = "row_key string, seq long, value binary"
+
+
+def _finished_batches(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the batches whose delta is complete."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(folder) if s.getPath().getName().startswith(BATCH_COLUMN)]
+    return [int(n.split("=")[1]) for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS"))]
+
+
+def _state(spark: SparkSession, stored: DataFrame, out_root: str, part: str, schema: str) -> tuple[DataFrame, int]:
+    """The last compacted part, or ``stored`` before the first compaction, with every later delta; and the last batch."""
+    root = f"{out_root.rstrip('/')}/{COMPACTED}"
+    through = -1
+    if current_version(spark, root) is not None:
+        through = read_published(spark, root, "through").first()[BATCH_COLUMN]
+        stored = read_published(spark, root, part)
+    later = [b for b in _finished_batches(spark, f"{out_root}/{part}") if b > through]
+    if not later:
+        return stored, through
+    deltas = spark.read.schema(schema).parquet(*[_batch_path(f"{out_root}/{part}", b) for b in later])
+    return stored.unionByName(deltas, allowMissingColumns=True), max(later)
+
+
+def _table_state(spark: SparkSession, cells: DataFrame, out_root: str) -> tuple[DataFrame, int]:
+    stored = cells.select(*CELL_KEY, "ts", "value", F.lit(None).cast("long").alias("seq"))
+    rows, through = _state(spark, stored, out_root, TABLE_DELTAS, DELTA_SCHEMA)
+    order = F.struct("seq", "ts")  # a null is the smallest: any put is newer than a stored version
+    return rows.groupBy(*CELL_KEY).agg(F.max_by("value", order).alias("value"), F.max("seq").alias("seq"),
+                                       F.max("ts").alias("ts")), through
+
+
+def _index_state(spark: SparkSession, index: DataFrame, out_root: str) -> DataFrame:
+    stored = index.select("row_key", F.lit(None).cast("long").alias("seq"), F.encode("index_value", "UTF-8").alias("value"))
+    rows, _ = _state(spark, stored, out_root, INDEX_DELTAS, ENTRY_SCHEMA)
+    return rows.groupBy("row_key").agg(F.max_by("value", F.struct("seq")).alias("value"), F.max("seq").alias("seq"))
 
 
 def merged_table(spark: SparkSession, cells: DataFrame, out_root: str) -> DataFrame:
-    """Stored cells with every written delta applied: per cell the largest seq wins."""
-    deltas = _deltas(spark, f"{out_root}/{TABLE_DELTAS}",
-                     "row_key string, family string, qualifier string, seq long, value binary")
-    as_changes = deltas.select("seq", F.lit("put").alias("op"), *CELL_KEY, "value",
-                               *[F.lit(None).cast("string").alias(c) for c in
-                                 ("check_family", "check_qualifier", "check_op")],
-                               F.lit(None).cast("binary").alias("check_value"))
-    return MU.upsert(cells, as_changes, keep_version=True)
+    """Stored cells with every written delta applied: per cell the largest seq wins, and is its version."""
+    return _table_state(spark, cells, out_root)[0].select(*CELL_KEY, F.coalesce("seq", "ts").alias("ts"), "value")
 
 
 def merged_index(spark: SparkSession, index: DataFrame, out_root: str) -> DataFrame:
     """The starting index with every index delta applied: per row the largest seq wins."""
-    deltas = _deltas(spark, f"{out_root}/{INDEX_DELTAS}", "row_key string, seq long, value binary")
-    newest = deltas.groupBy("row_key").agg(F.max_by("value", "seq").alias("value"))
-    as_changes = newest.select(F.lit(0).cast("long").alias("seq"), "row_key",
-                               F.lit("f").alias("family"), F.lit("q").alias("qualifier"), "value")
-    return IX.index_update(index, as_changes, "f", "q")
+    return _index_state(spark, index, out_root).select(decode_utf8("value").alias("index_value"), "row_key")
 
 
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query to finish, re-raising its error."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def compact(spark: SparkSession, cells: DataFrame, index: DataFrame, out_root: str) -> str:
+    """Merge the deltas written so far into one new version of table and index, published together.
+
+    Later reads start from it and open newer deltas only; the merged ones may be
+    deleted.  Each cell keeps the seq that wrote it, so a put that arrives late still
+    can't replace a newer one.  ``cells`` and ``index`` are what the stream started from.
+    """
+    table, through = _table_state(spark, cells, out_root)
+    entries = _index_state(spark, index, out_root)
+
+    def write(version: str) -> None:
+        write_part(table, f"{version}/{TABLE_DELTAS}", CELL_KEY, ["family"])
+        write_part(entries, f"{version}/{INDEX_DELTAS}", ["row_key"])
+        spark.createDataFrame([(through,)], f"{BATCH_COLUMN} long").write.parquet(f"{version}/through")
+    return publish_folder(spark, f"{out_root.rstrip('/')}/{COMPACTED}", write)
+
 
+# --- counts that run on over all batches ---------------------------------------------
 
-def compact(spark: SparkSession, cells: DataFrame, out_root: str, table_root: str) -> str:
-    """Publish the stored cells merged with every delta written so far as one new table version.
+LOG_LINE = r"^([0-9]{10}) ([A-Za-z]+) ([A-Za-z]+): "
 
-    Run it now and then (between micro-batches or from another job): readers
-    of the published table then see every applied change without merging.
+
+def log_messages(lines: DataFrame, line: str = "line") -> DataFrame:
+    """``(hour, component, level)`` of every line of the form ``epoch LEVEL component: message``; others are dropped."""
+    part = [F.regexp_extract(line, LOG_LINE, i) for i in (1, 2, 3)]
+    return lines.where(F.col(line).rlike(LOG_LINE)).select(
+        F.date_trunc("hour", F.timestamp_seconds(part[0].cast("long"))).alias("hour"),
+        part[2].alias("component"), part[1].alias("level"))
+
+
+def start_hourly_levels(lines: DataFrame, out_root: str, checkpoint: str, line: str = "line",
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Count messages per hour, component and level over the whole stream.
+
+    The counts live in the query's state, one row for each hour, component and level
+    seen, without a time limit: a file that comes weeks late still counts.  Every batch
+    writes the counts it changed to its own folder, which a replay overwrites.
     """
-    from cellflow.sources.sinks import publish
+    counts = log_messages(lines, line).groupBy("hour", "component", "level").count()
 
-    return publish(spark, merged_table(spark, cells, out_root), table_root, order=list(CELL_KEY),
-                   partition_by=["family"])
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumnRenamed("count", "lines").write.mode("overwrite").parquet(_batch_path(out_root, batch_id))
+
+    return _start(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+
+
+def hourly_levels(spark: SparkSession, out_root: str) -> DataFrame:
+    """The counts after the last batch: they only grow, so the largest is the newest."""
+    return read_batches(spark, out_root).groupBy("hour", "component", "level").agg(F.max("lines").alias("lines"))
+
+
+# --- names of several words --------------------------------------------------------------
+
+def place_counts(lines: DataFrame, places: DataFrame, line: str = "line", keys: Sequence[str] = ("file_name",)) -> DataFrame:
+    """Occurrences of place names per region: ``(*keys, region, count)``.
+
+    A line is read from left to right; at each token the longest ``place_name`` that
+    starts there counts, once in each of its regions, and reading goes on behind it.
+    The names become one search pattern, longest first, so ``places`` must be a
+    reference list that fits the driver.
+    """
+    names = sorted({r.place_name for r in places.select("place_name").collect() if r.place_name}, key=lambda n: (-n.count(" "), n))
+    if not names:
+        return lines.select(*keys, F.lit("").alias("region"), F.lit(0).cast("long").alias("count")).where(F.lit(False))
+    # Between single blanks: a match ends before its blank, so that the next token can start behind it.
+    pattern = "(?<![^ ])(" + "|".join("\\Q" + n + "\\E" for n in names) + ")(?![^ ])"
+    found = lines.select(*keys, F.explode(F.regexp_extract_all(line, F.lit(pattern), F.lit(1))).alias("place_name"))
+    per_name = found.groupBy(*keys, "place_name").agg(F.count(F.lit(1)).alias("n"))
+    regions = places.select("place_name", "region").distinct()
+    return per_name.join(regions, "place_name").groupBy(*keys, "region").agg(F.sum("n").alias("count"))
+
+
+def start_place_counts(lines: DataFrame, places: DataFrame, out_root: str, checkpoint: str, line: str = "line",
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Per micro-batch place counts by region, written to ``out_root/batch_id=<id>`` (overwritten on replay)."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        place_counts(batch, places, line).write.mode("overwrite").parquet(_batch_path(out_root, batch_id))
+
+    return _start(lines.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for an ``availableNow`` query to finish, re-raising its error."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()

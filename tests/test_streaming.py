@@ -133,3 +133,48 @@ def test_files_far_behind_the_newest_are_read(spark, tmp_path):
         query = SJ.start_error_filter(SJ.text_stream(spark, str(incoming)), out, checkpoint, trigger={"availableNow": True})
         query.awaitTermination()
     assert {r.line for r in spark.read.parquet(out).collect()} == {f"error in {n}.txt" for n in ("new-1", "new-2", "late")}
+
+
+def test_late_puts_after_a_compaction(spark, root):
+    """Deltas are merged and no longer read; a put with a smaller seq that arrives afterwards changes nothing."""
+    cells = spark.createDataFrame([("r1", "f", "a", 900, b"old"), ("r2", "f", "a", 900, b"keep")],
+                                  "row_key string, family string, qualifier string, ts long, value binary")
+    index = spark.createDataFrame([("old", "r1"), ("keep", "r2")], "index_value string, row_key string")
+
+    def arrive(n, *rows):
+        path = f"{root}/in/b{n}"
+        spark.createDataFrame([(s, "put", k, "f", "a", v, None, None, None, None) for s, k, v in rows], CHANGES) \
+            .coalesce(1).write.parquet(path)
+        SJ.run_to_end(SJ.start_cell_upsert(SJ.file_stream(spark, f"{root}/in", CHANGES), f"{root}/out", f"{root}/ckpt",
+                                           trigger=NOW, index_family="f", index_qualifier="a"))
+
+    def state():
+        table = {r.row_key: bytes(r.value).decode() for r in SJ.merged_table(spark, cells, f"{root}/out").collect()}
+        assert table == {r.row_key: r.index_value for r in SJ.merged_index(spark, index, f"{root}/out").collect()}
+        return table
+
+    SJ.compact(spark, cells, index, f"{root}/out")
+    arrive(0, (5, "r1", b"five"))
+    SJ.compact(spark, cells, index, f"{root}/out")
+    assert state() == {"r1": "five", "r2": "keep"}
+    files = SJ.merged_table(spark, cells, f"{root}/out").inputFiles()
+    assert files and not any("batch_id=" in f for f in files)
+    arrive(1, (3, "r1", b"three"), (4, "r2", b"four"))
+    assert state() == {"r1": "five", "r2": "four"}
+    SJ.compact(spark, cells, index, f"{root}/out")
+    assert state() == {"r1": "five", "r2": "four"}
+
+
+def test_hourly_levels_run_on_after_a_restart(spark, root):
+    """Counts go on where they stopped, also for an hour that was over weeks ago; other lines are ignored."""
+    def arrive(name, text, limit):
+        drop_text(f"{root}/in", name, text, time.time())
+        lines = SJ.text_stream(spark, f"{root}/in", max_files_per_trigger=limit)
+        SJ.run_to_end(SJ.start_hourly_levels(lines, f"{root}/out", f"{root}/ckpt", trigger=NOW))
+    arrive("1.log", "1767225600 INFO web: up\n1767229199 INFO web: \n1767229200 INFO web: x\n 1767225600 INFO web: x\n", 1)
+    arrive("2.log", "1767225600 INFO web: up\n1764547200 Error db: late\n1767225600 INFO web:x\n17672256000 INFO web: x\n", 5)
+    got = {(int(r.hour.timestamp()), r.component, r.level): r.lines for r in SJ.hourly_levels(
+        spark, f"{root}/out").collect()}
+    shift = {k[0] % 3600 for k in got}
+    assert shift == {0} and sorted(got.values()) == [1, 1, 3]
+    assert {k[1:] for k in got} == {("web", "INFO"), ("db", "Error")}
