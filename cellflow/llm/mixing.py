@@ -233,13 +233,14 @@ def land(rows: list[dict]) -> list[dict]:
     return rows
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
     """The mix itself: every document as often as it is taken, all columns kept.
 
-    Rows that share an id are all taken as often as the first of them.
+    Rows are told apart by a number of their own, so ids don't matter.  The numbers
+    follow the order in which Spark reads the rows, and so does the choice.
     """
-    taken = mix_sources(docs, id_col=id_col, **options).groupBy(id_col).agg(F.max("copies").alias("copies")) \
-        .where("copies > 0").select(F.col(id_col).alias("key"), "copies")
-    rows = docs.select(F.col(id_col).alias("key"), F.struct("*").alias("row"))
-    return rows.alias("d").join(taken.alias("t").hint("merge"), F.col("d.key").eqNullSafe(F.col("t.key"))) \
-        .select("d.row", F.explode(F.sequence(F.lit(1), F.col("t.copies"))).alias("copy")).select("row.*")
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "numbered-documents")
+    plain = rows.select("key", F.col(f"row.`{text_col}`").alias("text"), F.col(f"row.`{source_col}`").alias("source"))
+    taken = mix_sources(plain, id_col="key", text_col="text", source_col="source", **options).where("copies > 0")
+    return rows.join(taken.select("key", "copies").hint("merge"), "key") \
+        .select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select("row.*")

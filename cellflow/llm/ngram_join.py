@@ -90,18 +90,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("links", F.lit(0))).cast("long").alias("n_links"))
 
 
-def one_per_group(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, with all its columns.
 
-    Of rows that share an id one stays.  Rows without an id all stay.
+    Rows are told apart by a number of their own: different texts that share an id, or
+    have none, are different documents.
     """
-    groups = stored(near_duplicates(docs, id_col, **options).select(F.col(id_col).alias("key"), "component_id"),
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "numbered-documents")
+    plain = rows.select("key", F.col(f"row.`{id_col}`").alias("id"), F.col(f"row.`{text_col}`").alias("text"))
+    linked = stored(near_duplicates(plain, "key", "text", **options).where("n_links > 0").select("key", "component_id"),
                     "duplicate-groups")
-    extra = stored(groups.where(F.col("key") != F.col("component_id")).select("key").distinct(), "duplicate-ids")
-    kept = docs.join(extra.hint("merge"), F.col(id_col) == F.col("key"), "left_anti")
-    if groups.where("key is not null").groupBy("key").count().where("count > 1").isEmpty():
-        return kept
-    return kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]).unionByName(kept.where(F.col(id_col).isNull()))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first")
+    kept = linked.join(plain.select("key", "id"), "key").groupBy("component_id").agg(first).select("first.key")
+    extra = stored(linked.join(kept, "key", "left_anti").select("key"), "duplicate-rows")
+    return rows.join(extra.hint("merge"), "key", "left_anti").select("row.*")
 
 
 def _scan(width: int):

@@ -59,8 +59,9 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     # Only revisits are kept, so this is small unless much repeats, and its size is known before the payloads move.
     revisits = stored(
         large.alias("p").join(owners.alias("o"), F.col("p.digest").eqNullSafe(F.col("o.digest")) & (F.col("id") != F.col("owner")))
-        .select(F.col("p.id").alias("revisit"), "owner").distinct(), "archive-revisits")
-    joined = marked.join(revisits, F.col("id") == F.col("revisit"), "left")
+        .select(F.col("p.id").alias("revisit"), F.col("p.digest").alias("shared"), "owner").distinct(), "archive-revisits")
+    # By payload too: pages that share an id may hold different ones.
+    joined = marked.join(revisits, (F.col("id") == F.col("revisit")) & (F.col("digest") == F.col("shared")), "left")
     response = F.col("owner").isNull() | (F.col("size") < min_shared_bytes)
     unsafe = F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20")
 

@@ -8,7 +8,7 @@ import pytest
 
 from cellflow.llm import ngram_join
 from cellflow.llm.components import connected_components
-from cellflow.llm.ngram_join import near_duplicates
+from cellflow.llm.ngram_join import one_per_group, near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -81,3 +81,12 @@ def test_components_of_chains_and_stars(spark):
     edges = spark.createDataFrame(chain + star + [(3, 3), (5, None)], "a long, b long")
     got = {r.node: r.component for r in connected_components(edges).collect()}
     assert got == {i: 100 for i in range(101, 161)} | {i: 7 for i in range(8, 40)}
+
+
+def test_one_per_group_tells_rows_apart(spark):
+    """Different texts stay although they share an id or have none; of copies the smallest id stays."""
+    a, b, c = ("one two three four five six", "seven eight nine ten eleven twelve", "red green blue white black brown")
+    rows = [(7, a, 0), (7, b, 1), (None, c, 2), (None, b, 3), (4, a, 4), (7, a, 5), (None, None, 6), (7, "", 7)]
+    kept = one_per_group(spark.createDataFrame(rows, "doc_id long, text string, key int"))
+    assert kept.columns == ["doc_id", "text", "key"]
+    assert sorted(r.key for r in kept.collect()) == [1, 2, 4, 6, 7]

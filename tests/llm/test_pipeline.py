@@ -20,7 +20,8 @@ def test_stages_one_after_the_other(spark, sf_mid):
     harmless = read_table(spark, sf_mid, "labels").where("toxic = 0").join(start, "doc_id")
     assert harmless.join(clean, "doc_id", "left_semi").count() >= 0.97 * harmless.count()
     assert edited.count() == clean.count()
-    assert single.where("doc_id is null").count() == 3 and single.where("doc_id = 5").count() <= 1
+    # The rows without an id are copies of others, so they go like any copy.
+    assert single.where("doc_id is null").count() == 0 and single.where("doc_id = 5").count() <= 1
     assert 0.5 * edited.count() < single.count() < edited.count()
     assert {r[0] for r in mixed.groupBy("doc_id").count().where("doc_id is not null").select("count").distinct().collect()} <= {1, 2, 3}
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0

@@ -54,3 +54,10 @@ def test_several_gzip_members_and_broken_files(spark, tmp_path):
         read_archive(spark, str(tmp_path / "cut.warc")).collect()
     write_archive(spark.createDataFrame([], SCHEMA), str(tmp_path / "none"))
     assert read_archive(spark, str(tmp_path / "none")).collect() == []
+
+
+def test_pages_that_share_an_id_keep_their_payloads(spark, tmp_path):
+    pages = [(9, "u", "a" * 1500, 0), (5, "u", "a" * 1500, 0), (5, "u", "b" * 1500, 0)]
+    write_archive(spark.createDataFrame(pages, SCHEMA), str(tmp_path / "a"))
+    got = read_archive(spark, str(tmp_path / "a")).select("record_type", "payload").collect()
+    assert sorted((r.record_type, bytes(r.payload)[:1]) for r in got) == [("response", b"a"), ("response", b"b"), ("revisit", b"")]
