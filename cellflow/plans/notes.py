@@ -23,10 +23,11 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
-def word_count_job(spark: SparkSession, notes_dir: str, out_dir: str) -> None:
-    """Count the words of every note file in a folder and write ``(word,count)`` lines."""
-    lines = spark.read.text(notes_dir)
-    write_text_lines(TX.word_count(lines, "value"), out_dir, pair_lines("word", "count"))
+def word_count_job(spark: SparkSession, notes_dir: str, out_dir: str) -> DataFrame:
+    """Count the words of every note file in a folder, write ``(word,count)`` lines and return the counts."""
+    counts = stored(TX.word_count(spark.read.text(notes_dir), "value"), "word-counts")
+    text_sink_lines(counts, out_dir)
+    return counts
 
 
 FLAT_MAP_TOKENS_SQL = """WITH l AS (

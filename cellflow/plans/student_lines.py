@@ -119,14 +119,15 @@ def text_load_job(lines: DataFrame, table_path: str, quarantine_path: str, versi
                   batch_size: int | None = None) -> None:
     """Load lines into the cell table: quarantine rejects, write cells partitioned by family.
 
-    Every written cell carries ``version`` as its ``ts``.  ``batch_size``
-    bounds the number of cells each writer puts into one file.
+    Every written cell carries ``version`` as its ``ts``.  A writer holds at most
+    ``batch_size`` cells before it writes them out as one row group of its file, so
+    the size of a batch doesn't set the number of files.
     """
     LN.student_rejects(lines).write.mode("append").parquet(quarantine_path)
     cells = LD.as_cells(loaded_text_cells(lines, column_map), version)
     w = cells.repartition("family", "row_key").write.mode("append").partitionBy("family")
     if batch_size:
-        w = w.option("maxRecordsPerFile", int(batch_size))
+        w = w.option("parquet.block.row.count.limit", int(batch_size))
     w.parquet(table_path)
 
 
@@ -135,7 +136,7 @@ STUDENT_BATCHED_LOAD_SQL = STUDENT_TEXT_LOAD_SQL
 
 def student_batched_load(spark: SparkSession, data_dir: str, column_map=None,
                          batch_size: int = 1000) -> DataFrame:
-    """Load through an explicit field-to-column map, writing at most ``batch_size`` puts per file.
+    """Load through an explicit field-to-column map, writing at most ``batch_size`` puts at a time.
 
     The cells are written to a fresh table folder and read back.
     """
@@ -236,7 +237,7 @@ RECORDS_TO_CELLS_SQL = f"""WITH {STUDENT_PARTS_CTE}, r AS ({TYPED_RECORDS_SELECT
 
 def records_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed student records turned into encoded cells: text as UTF-8, grade and class as 8-byte longs."""
-    recs = delimited_ingest(spark, data_dir)
+    recs = LN.parse_students(raw_lines(spark, data_dir))
     return C.records_to_cells(recs, "stu_num", RECORD_CELL_MAP, ts=0, encoder=RECORD_ENCODERS)
 
 
@@ -251,6 +252,6 @@ SELECT src_file, line_no, stu_num, gender,
 def inline_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Student records labelled through a literal code table used as a lookup."""
     labels = R.inline_table(spark, GENDER_LABELS, "code string, gender_label string")
-    recs = delimited_ingest(spark, data_dir).select("src_file", "line_no", "stu_num", "gender")
+    recs = LN.parse_students(raw_lines(spark, data_dir)).select("src_file", "line_no", "stu_num", "gender")
     return R.lookup(recs, "gender", labels, "code").select(
         "src_file", "line_no", "stu_num", "gender", "gender_label")

@@ -9,6 +9,8 @@ returning them with a reason, for a quarantine table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,13 @@ STUDENT_FIELDS = ["name", "stuNum", "gender", "discipline", "grade", "_class", "
 READING_DECIMAL = "decimal(38,18)"
 
 
-def text_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a file, folder or glob as ``(value)``, with the source file name."""
-    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value")
+def text_scan(spark: SparkSession, path: str, folders: Sequence[str] = ()) -> DataFrame:
+    """Lines of a file, folder or glob as ``(file, value)``.
+
+    ``folders`` names the levels of a tree with ``name=value`` folders; each becomes a text column.
+    """
+    schema = ", ".join(f"`{name}` string" for name in ("value", *folders))
+    return spark.read.schema(schema).text(path).select(F.col("_metadata.file_path").alias("file"), "value", *folders)
 
 
 # --- year-->reading -------------------------------------------------------------

@@ -2,10 +2,13 @@
 
 import pytest
 
-from cellflow.plans import deliveries, history, loans, mutation_log, notes, readings, student_lines, student_table, table_admin
+from cellflow.plans import (
+    circulation, deliveries, history, loans, mutation_log, notes, readings, student_lines, student_table, table_admin, upkeep,
+)
 from tests.oracle import assert_same, duck
 
-MODULES = [deliveries, history, student_table, loans, readings, student_lines, mutation_log, notes, table_admin]
+MODULES = [circulation, deliveries, history, student_table, loans, readings, student_lines, mutation_log, notes, table_admin,
+           upkeep]
 
 
 def _pairs():

@@ -73,3 +73,18 @@ def test_keyed_text_sink_sorted(spark, sf_small):
         assert ys == sorted(ys)
         years.extend(ys)
     assert years == sorted(years) and len(years) == len(set(years))
+
+
+def test_batches_bound_row_groups_not_files(spark, sf_small, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from cellflow.plans.student_lines import raw_lines, text_load_job
+
+    sizes = {}
+    for batch in (50, 10_000):
+        text_load_job(raw_lines(spark, sf_small), f"{tmp_path}/{batch}", f"{tmp_path}/rejects", 1, batch_size=batch)
+        files = [pq.ParquetFile(p).metadata for p in glob.glob(f"{tmp_path}/{batch}/*/*.parquet")]
+        sizes[batch] = len(files), max(m.row_group(i).num_rows for m in files for i in range(m.num_row_groups))
+    assert sizes[50][0] == sizes[10_000][0] and sizes[50][1] <= 50 < sizes[10_000][1]
