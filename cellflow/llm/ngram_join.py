@@ -91,16 +91,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, with all its columns.
+    """Keep the fullest document of each group of near duplicates, with all its columns.
 
+    That is the one with the most different runs of words, the smallest id among equals.
+    A passage that an earlier step left in only one document of a group makes that
+    document fuller than the others, so the passage isn't lost with it.
     Rows are told apart by a number of their own: different texts that share an id, or
     have none, are different documents.
     """
     rows = stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "numbered-documents")
     plain = rows.select("key", F.col(f"row.`{id_col}`").alias("id"), F.col(f"row.`{text_col}`").alias("text"))
-    linked = stored(near_duplicates(plain, "key", "text", **options).where("n_links > 0").select("key", "component_id"),
+    linked = stored(near_duplicates(plain, "key", "text", **options).where("n_links > 0").select("key", "n_shingles", "component_id"),
                     "duplicate-groups")
-    first = F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first")
+    first = F.min(F.struct((-F.col("n_shingles")).alias("fewer"), F.col("id").isNull(), "id", "key")).alias("first")
     kept = linked.join(plain.select("key", "id"), "key").groupBy("component_id").agg(first).select("first.key")
     extra = stored(linked.join(kept, "key", "left_anti").select("key"), "duplicate-rows")
     return rows.join(extra.hint("merge"), "key", "left_anti").select("row.*")

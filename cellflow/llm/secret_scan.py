@@ -1,7 +1,7 @@
 """Find secrets in documents, with a random forest that removes false alarms.
 
-A wide pattern proposes candidates: long runs of letters, digits and the signs that
-keys are made of.  Most are ordinary words, names or hashes.  A random forest,
+Wide patterns propose candidates: long runs of letters, digits and the signs that
+keys are made of, and shorter values assigned to names such as ``password``.  Most are ordinary words, names or hashes.  A random forest,
 trained on findings that people or exact rules have labelled, judges each by its
 length, the kinds of character that follow one another, how much of it common words
 cover, where the document comes from, and the words beside it.
@@ -9,6 +9,7 @@ cover, where the document comes from, and the words beside it.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,8 @@ from cellflow.llm.words import Words, hash_strings, scramble, text_slices
 from cellflow.session import stored
 
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}={0,2}"
+#: A value of at least four characters given to a name that announces a secret.
+ASSIGNED = r"""(?:password|passwd|pwd|passphrase|secret|token|api[_-]?key)["']?[ \t]{0,3}[:=][ \t]{0,3}["']?(?P<value>[^\s"'<>]{4,})"""
 #: Characters shown before and after a finding.
 CONTEXT = 40
 WORD_BINS, PATH_BINS = 32, 8
@@ -35,27 +38,48 @@ TRAINING_ROWS = 50_000
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
     """Every candidate of every whole text: ``id, path, start, candidate, before, after``.
 
-    ``start`` counts characters from 0.  Null texts have none; a null path is empty.
+    Candidates are long runs of key characters, and values of any length that are
+    assigned to a name such as ``password``.  ``start`` counts characters from 0.
+    Null texts have none; a null path is empty.  One pass finds them all, so the time
+    for a text grows with its length, however many it holds.
     """
-    pattern = F.lit(CANDIDATE)
-    text = F.col("text")
-    # The pieces between candidates give their places, however often one repeats.
-    found = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"),
-                        F.col(text_col).alias("text")).where(F.regexp_like("text", pattern)) \
-        .withColumn("found", F.regexp_extract_all("text", pattern, F.lit(0))) \
-        .withColumn("between", F.split("text", CANDIDATE, -1))
-    pair = F.zip_with("found", F.slice("between", F.lit(1), F.size("found")),
-                      lambda f, g: F.struct(f.alias("found"), g.alias("gap")))
-    starts = F.aggregate(
-        pair, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")),
-        lambda acc, x: F.struct((acc["at"] + F.length(x["gap"]) + F.length(x["found"])).alias("at"),
-                                F.concat(acc["starts"], F.array(acc["at"] + F.length(x["gap"]))).alias("starts")))["starts"]
-    each = found.select("id", "path", "text", F.explode(F.zip_with(
-        "found", starts, lambda f, s: F.struct(f.alias("candidate"), s.alias("start")))).alias("f"))
-    start, size = F.col("f.start"), F.length("f.candidate")
-    return each.select("id", "path", start.alias("start"), F.col("f.candidate").alias("candidate"),
-                       F.substring(text, F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT))).alias("before"),
-                       F.substring(text, start + size + 1, F.lit(CONTEXT)).alias("after"))
+    source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"),
+                         F.col(text_col).alias("text"))
+    kind = source.schema["id"].dataType.simpleString()
+    return source.mapInArrow(_search, f"id {kind}, path string, start int, candidate string, before string, after string")
+
+
+def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    run, assigned = re.compile(CANDIDATE), re.compile(ASSIGNED, re.IGNORECASE)
+    for part in text_slices(batches):
+        # Arrow's search skips the texts without any candidate.
+        texts = part.column("text")
+        long = pc.fill_null(pc.match_substring_regex(texts, CANDIDATE), False)
+        named = pc.fill_null(pc.match_substring_regex(texts, ASSIGNED, ignore_case=True), False)
+        hits = part.filter(pc.or_(long, named))
+        rows, found = [], []
+        for i, text in enumerate(hits.column("text").to_pylist()):
+            for start, end in spans(text, run, assigned):
+                rows.append(i)
+                found.append((start, text[start:end], text[max(0, start - CONTEXT):start], text[end:end + CONTEXT]))
+        start, *strings = list(zip(*found)) or [()] * 4
+        rows = pa.array(rows, pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [hits.column("id").take(rows), hits.column("path").take(rows), pa.array(start, pa.int32()),
+             *(pa.array(c, pa.string()) for c in strings)], ["id", "path", "start", "candidate", "before", "after"])
+
+
+def spans(text: str, run: re.Pattern, assigned: re.Pattern) -> list[tuple[int, int]]:
+    """Places of the runs, and of the assigned values that overlap none of them, in order."""
+    out = [m.span() for m in run.finditer(text)]
+    at, extra = 0, []
+    for m in assigned.finditer(text):
+        start, end = m.span("value")
+        while at < len(out) and out[at][1] <= start:
+            at += 1
+        if at == len(out) or end <= out[at][0]:
+            extra.append((start, end))
+    return sorted(out + extra)
 
 
 def common_words(docs: DataFrame, text_col: str = "text") -> list[str]:
@@ -127,11 +151,14 @@ def judge(findings: DataFrame, model: RandomForestClassificationModel, dictionar
 
 
 def scan_documents(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   path_col: str = "source") -> DataFrame:
+                   path_col: str = "source", findings: DataFrame | None = None) -> DataFrame:
     """All candidates of all documents with ``p_secret``.
 
     ``labelled`` holds findings as :func:`find_candidates` returns them, with their ``label``.
+    ``findings`` are the candidates of ``docs`` where they are known already.
     """
     dictionary = common_words(docs, text_col)
     model = train_filter(labelled, dictionary)
-    return judge(find_candidates(docs, id_col, text_col, path_col), model, dictionary)
+    if findings is None:
+        findings = find_candidates(docs, id_col, text_col, path_col)
+    return judge(findings, model, dictionary)

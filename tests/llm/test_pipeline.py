@@ -1,5 +1,7 @@
 """The stages of the corpus pipeline keep clean documents and act on the others."""
 
+import random
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -7,6 +9,23 @@ from cellflow.session import stored
 from cellflow.sources.tables import read_table
 
 
+def test_one_copy_of_a_passage_stays(spark):
+    """The only copy left of a passage isn't dropped with a near duplicate of another document."""
+    rnd = random.Random(4)
+
+    def line(words=100):
+        return [f"w{rnd.randrange(10 ** 6)}" for _ in range(words)]
+
+    body, passage = [line() for _ in range(8)], "\n".join(" ".join(line(20)) for _ in range(3))
+    near = [["changed", *words[1:]] for words in body]
+    texts = ["\n".join(map(" ".join, near)), "\n".join([passage, *map(" ".join, body)]),
+             *("\n".join([passage, *(" ".join(line()) for _ in range(6))]) for _ in range(2))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    edited = stored(corpus_pipeline.drop_shared_passages(spark, docs, ""), "edited")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.drop_near_duplicates(spark, edited, "").collect()}
+    assert sorted(kept) == [1, 2, 3] and [i for i in kept if passage in kept[i]] == [1]
+
+
 def test_stages_one_after_the_other(spark, sf_mid):
     docs = read_table(spark, sf_mid, "documents")
     columns = docs.columns

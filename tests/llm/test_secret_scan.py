@@ -20,6 +20,24 @@ def test_places_of_candidates(spark):
     assert {(r.id, r.start, r.candidate, r.before, r.after) for r in got} == want and len(got) == len(want)
 
 
+def test_short_assigned_values(spark):
+    # Passwords made up for the test.
+    texts = ['password=Tr0ub4dor&3 and more', 'db_admin_main_password = "x9!k"', "the password is short", "Token: 'ab'",
+             'API-KEY:\t"Zz-91$q"', "secret=AbCd0123456789xyzQ#tail", "pwd=one1 pwd=two2"]
+    docs = spark.createDataFrame([(i, t, "notes", 0) for i, t in enumerate(texts)], SCHEMA)
+    got = find_candidates(docs).collect()
+    assert sorted((r.id, r.candidate) for r in got) == [
+        (0, "Tr0ub4dor&3"), (1, "db_admin_main_password"), (1, "x9!k"), (4, "Zz-91$q"), (5, "AbCd0123456789xyzQ"),
+        (6, "one1"), (6, "two2")]
+    assert all(texts[r.id][r.start:].startswith(r.candidate) and texts[r.id][:r.start].endswith(r.before) for r in got)
+
+
+def test_many_candidates_in_one_text(spark):
+    text = "x" * 20 + " token=ab12 "
+    docs = spark.createDataFrame([(1, text * 60_000, None, 0)], SCHEMA)
+    assert find_candidates(docs).count() == 120_000
+
+
 def test_forest_on_held_out_findings(spark):
     rnd = random.Random(6)
     words = ["harbour", "window", "silver", "engine", "market", "winter", "garden", "letter"]
