@@ -4,6 +4,7 @@ import glob
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cellflow.operators import tables as T
@@ -55,12 +56,13 @@ def test_published_files_are_globally_sorted(spark, sf_small):
     assert spark.read.parquet(f"{root}/q").count() > 0
 
 
-def test_batched_load_bounds_file_size(spark, sf_small):
-    root = folder()
-    lines = read_table(spark, sf_small, "student_lines")
-    student_lines.text_load_job(lines, f"{root}/t", f"{root}/q", version=1, batch_size=100)
-    for f in glob.glob(f"{root}/t/family=*/*.parquet"):
-        assert spark.read.parquet(f).count() <= 100
+def test_batches_bound_row_groups_not_files(spark, sf_small):
+    root, sizes = folder(), {}
+    for batch in (50, 10_000):
+        student_lines.text_load_job(student_lines.raw_lines(spark, sf_small), f"{root}/{batch}", f"{root}/rejects", 1, batch_size=batch)
+        files = [pq.ParquetFile(p).metadata for p in glob.glob(f"{root}/{batch}/*/*.parquet")]
+        sizes[batch] = len(files), max(m.row_group(i).num_rows for m in files for i in range(m.num_row_groups))
+    assert sizes[50][0] == sizes[10_000][0] and sizes[50][1] <= 50 < sizes[10_000][1]
 
 
 def test_keyed_text_sink_sorted(spark, sf_small):
@@ -73,18 +75,3 @@ def test_keyed_text_sink_sorted(spark, sf_small):
         assert ys == sorted(ys)
         years.extend(ys)
     assert years == sorted(years) and len(years) == len(set(years))
-
-
-def test_batches_bound_row_groups_not_files(spark, sf_small, tmp_path):
-    import glob
-
-    import pyarrow.parquet as pq
-
-    from cellflow.plans.student_lines import raw_lines, text_load_job
-
-    sizes = {}
-    for batch in (50, 10_000):
-        text_load_job(raw_lines(spark, sf_small), f"{tmp_path}/{batch}", f"{tmp_path}/rejects", 1, batch_size=batch)
-        files = [pq.ParquetFile(p).metadata for p in glob.glob(f"{tmp_path}/{batch}/*/*.parquet")]
-        sizes[batch] = len(files), max(m.row_group(i).num_rows for m in files for i in range(m.num_row_groups))
-    assert sizes[50][0] == sizes[10_000][0] and sizes[50][1] <= 50 < sizes[10_000][1]
