@@ -265,6 +265,35 @@ def hourly_levels(spark: SparkSession, out_root: str) -> DataFrame:
     return read_batches(spark, out_root).groupBy("hour", "component", "level").agg(F.max("lines").alias("lines"))
 
 
+# --- incidents ---------------------------------------------------------------------------
+
+def start_error_times(lines: DataFrame, out_root: str, checkpoint: str, line: str = "line",
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Count the error lines of each component and second; every batch writes its own counts, which a replay overwrites."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        found = error_lines(batch, line).where(F.col(line).rlike(LOG_LINE)).select(
+            F.regexp_extract(line, LOG_LINE, 3).alias("component"), F.regexp_extract(line, LOG_LINE, 1).cast("long").alias("at"))
+        found.groupBy("component", "at").agg(F.count(F.lit(1)).alias("lines")) \
+            .write.mode("overwrite").parquet(_batch_path(out_root, batch_id))
+
+    return _start(lines.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def error_incidents(spark: SparkSession, out_root: str, gap_seconds: int = 6 * 3600) -> DataFrame:
+    """``(component, started_at, ended_at, lines)``: error lines with no longer pause than ``gap_seconds`` between them.
+
+    Incidents are formed from the counts of all batches so far, so a late file can
+    extend one or join two.  A component has one row per second at most, however many lines it logs.
+    """
+    times = read_batches(spark, out_root).groupBy("component", "at").agg(F.sum("lines").alias("lines"))
+    order = Window.partitionBy("component").orderBy("at")
+    starts = F.coalesce(F.col("at") - F.lag("at").over(order) > gap_seconds, F.lit(True))
+    numbered = times.withColumn("starts", starts.cast("int")).withColumn("incident", F.sum("starts").over(order))
+    return numbered.groupBy("component", "incident").agg(
+        F.timestamp_seconds(F.min("at")).alias("started_at"), F.timestamp_seconds(F.max("at")).alias("ended_at"),
+        F.sum("lines").alias("lines")).drop("incident")
+
+
 # --- names of several words --------------------------------------------------------------
 
 def place_counts(lines: DataFrame, places: DataFrame, line: str = "line", keys: Sequence[str] = ("file_name",)) -> DataFrame:

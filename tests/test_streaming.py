@@ -178,3 +178,19 @@ def test_hourly_levels_run_on_after_a_restart(spark, root):
     shift = {k[0] % 3600 for k in got}
     assert shift == {0} and sorted(got.values()) == [1, 1, 3]
     assert {k[1:] for k in got} == {("web", "INFO"), ("db", "Error")}
+
+
+def test_late_errors_join_incidents(spark, root):
+    """A late file closes the pause between two incidents; other components and other lines don't matter."""
+    def arrive(name, text):
+        drop_text(f"{root}/in", name, text, time.time())
+        lines = SJ.text_stream(spark, f"{root}/in")
+        SJ.run_to_end(SJ.start_error_times(lines, f"{root}/out", f"{root}/ckpt", trigger=NOW))
+        return sorted((r.component, r.started, r.ended, r.lines) for r in SJ.error_incidents(spark, f"{root}/out", 100).selectExpr(
+            "component", "unix_seconds(started_at) AS started", "unix_seconds(ended_at) AS ended", "lines").collect())
+
+    t = 1767225600
+    first = arrive("1.log", f"{t} WARN web: error\n{t + 200} INFO web: an error\n{t + 200} INFO web: an error\n"
+                            f"{t + 100} INFO web: Error\n{t + 100} INFO db: error\nerror\n")
+    assert first == [("db", t + 100, t + 100, 1), ("web", t, t, 1), ("web", t + 200, t + 200, 2)]
+    assert arrive("2.log", f"{t + 100} INFO web: error\n") == [("db", t + 100, t + 100, 1), ("web", t, t + 200, 4)]
