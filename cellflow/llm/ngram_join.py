@@ -13,6 +13,10 @@ How links are found without comparing all pairs:
 3. *Adaptive prefixes.*  Each document picks its ``m``: a longer prefix costs
    more index rows, but a partner must then share ``m`` of them.  Documents
    whose n-grams are frequent, and so would meet many candidates, ask for more.
+   A partner that is no smaller must share more elements, so for such partners
+   only the first part of the prefix counts.  The smaller text of a pair is always
+   held to that part: pages with common boilerplate that stay below the threshold
+   then rarely meet.
 4. *Groups of candidates.*  Candidate pairs join documents to groups.  Within a
    group every pair of compatible size is compared exactly, in blocks of bounded
    size that Spark deals out.  An n-gram that very many prefixes share links its
@@ -159,9 +163,11 @@ def needed_overlap(size, percent: int):
     return (size * percent + 99) // 100
 
 
-def prefix(values: np.ndarray, frequency: np.ndarray, load: float, percent: int) -> tuple[np.ndarray, int]:
-    """The rare-first prefix of one set, and how many of its elements a partner must share.
+def prefix(values: np.ndarray, frequency: np.ndarray, load: float, percent: int) -> tuple[np.ndarray, int, int]:
+    """The rare-first prefix of one set, how many of its elements a partner must share, and its near part.
 
+    A partner of the same size or a larger one shares them within the near part, the
+    first so many elements of the prefix.
     ``frequency`` holds the sketch count of each element and ``load`` the mean
     count of a sketch entry, which is what other n-grams add to each count.
     """
@@ -170,14 +176,16 @@ def prefix(values: np.ndarray, frequency: np.ndarray, load: float, percent: int)
     most = min(MAX_MATCHES, needed)
     longest = min(size, size - needed + most)
     others = np.cumsum(np.maximum(frequency[order[:longest]] - load - 1, 0) + BACKGROUND)
-    lengths = size - needed + np.arange(1, most + 1)
-    cost = lengths + CANDIDATE_COST * others[lengths - 1] / np.arange(1, most + 1)
+    # |A and B| >= percent / (100 + percent) * (|A| + |B|), and a near partner has |B| >= |A|.
+    apart = size - (2 * percent * size + 99 + percent) // (100 + percent)
+    options = np.arange(1, most + 1)
+    cost = size - needed + options + CANDIDATE_COST * others[apart + options - 1] / options
     matches = int(np.argmin(cost)) + 1
-    return values[order[:size - needed + matches]], matches
+    return values[order[:size - needed + matches]], matches, apart + matches
 
 
 def _shared_postings(source: DataFrame, width: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """``(token, id, size, matches)`` of all prefixes, without the n-grams that only one document has."""
+    """``(token, id, size, matches, near)`` of all prefixes, without the n-grams that only one document has."""
     shared = source.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +193,7 @@ def _shared_postings(source: DataFrame, width: int, percent: int, counts: np.nda
         load = table.sum() / len(table)
         seen: set[bytes] = set()
         for part in text_slices(batches):
-            tokens, lengths, rows, sizes, matches = [], [], [], [], []
+            tokens, lengths, rows, sizes, matches, near = [], [], [], [], [], []
             ids = part.column("id").to_pylist()
             for i, values in enumerate(shingle_sets(part.column("text"), width)):
                 if not len(values) or ids[i] is None:
@@ -194,19 +202,21 @@ def _shared_postings(source: DataFrame, width: int, percent: int, counts: np.nda
                 if digest in seen:  # a copy in the same task; classes keep it linked
                     continue
                 seen.add(digest)
-                head, need = prefix(values, table[_bucket(values)].astype(np.float64), load, percent)
+                head, need, close = prefix(values, table[_bucket(values)].astype(np.float64), load, percent)
                 tokens.append(head)
                 lengths.append(len(head))
                 rows.append(ids[i])
                 sizes.append(len(values))
                 matches.append(need)
+                near.append(np.arange(len(head)) < close)
             if tokens:
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.repeat(rows, lengths), pa.int64()),
                     pa.array(np.repeat(sizes, lengths), pa.int32()),
-                    pa.array(np.repeat(matches, lengths), pa.int32())], ["token", "id", "size", "matches"])
+                    pa.array(np.repeat(matches, lengths), pa.int32()), pa.array(np.concatenate(near))],
+                    ["token", "id", "size", "matches", "near"])
 
-    rows = source.mapInArrow(run, "token long, id long, size int, matches int")
+    rows = source.mapInArrow(run, "token long, id long, size int, matches int, near boolean")
     same = Window.partitionBy("token")
     return rows.select("*", F.min("id").over(same).alias("first"), F.max("id").over(same).alias("last")) \
         .where("first < last").drop("first", "last")
@@ -217,20 +227,27 @@ def _candidate_groups(postings: DataFrame, members: DataFrame, percent: int) ->
     # Ids that repeat in the input keep one class, the smallest.
     reps = members.where("rep is not null").groupBy("id").agg(F.min("rep").alias("rep"))
     index = postings.join(reps, "id").groupBy("token", "rep").agg(
-        F.max("size").alias("size"), F.min("matches").alias("matches"))
+        F.max("size").alias("size"), F.min("matches").alias("matches"), F.max("near").alias("near"))
     index = stored(index, "candidate-index")
-    owners = index.groupBy("token").agg(F.count(F.lit(1)).alias("owners"), F.min("rep").alias("hub"))
-    few = owners.where(f"owners between 2 and {PAIR_LIMIT}").select("token")
-    many = owners.where(f"owners > {PAIR_LIMIT}").select("token", "hub")
+    close = F.when(F.col("near"), F.col("size"))
+    owners = index.groupBy("token").agg(F.count(F.lit(1)).alias("owners"), F.min(close).alias("low"), F.max(close).alias("high"))
+    few = owners.where(f"owners between 2 and {PAIR_LIMIT} and low is not null").select("token")
+    many = owners.where(f"owners > {PAIR_LIMIT} and low is not null").select("token", "low", "high")
     listed = index.join(few, "token")
     a, b = listed.alias("a"), index.alias("b")
     pairs = (
         a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.rep") < F.col("b.rep"))
-               & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")))
+               & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
+               & F.when(F.col("a.size") <= F.col("b.size"), F.col("a.near")).otherwise(F.col("b.near")))
         .groupBy(F.col("a.rep").alias("a"), F.col("b.rep").alias("b"))
         .agg(F.count(F.lit(1)).alias("common"), F.min(F.least("a.matches", "b.matches")).alias("needed"))
         .where("common >= needed").select("a", "b"))
-    stars = index.join(many, "token").where("rep <> hub").select(F.col("hub").alias("a"), F.col("rep").alias("b"))
+    # Owners that are no near one themselves only matter where a near one is small enough for them, and not too small.
+    crowd = index.join(many, "token").where(
+        F.col("near") | ((F.col("size") >= F.col("low")) & (percent * F.col("size") <= 100 * F.col("high")))).select("token", "rep")
+    crowd = stored(crowd, "crowded-postings")
+    stars = crowd.join(crowd.groupBy("token").agg(F.min("rep").alias("hub")), "token").where("rep <> hub") \
+        .select(F.col("hub").alias("a"), F.col("rep").alias("b"))
     labels = connected_components(pairs.unionByName(stars.distinct()))
     roots = labels.select(F.col("component").alias("node"), "component").distinct()
     return labels.unionByName(roots).withColumnsRenamed({"node": "rep", "component": "group"}) \

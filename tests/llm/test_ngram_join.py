@@ -90,3 +90,20 @@ def test_one_per_group_tells_rows_apart(spark):
     kept = one_per_group(spark.createDataFrame(rows, "doc_id long, text string, key int"))
     assert kept.columns == ["doc_id", "text", "key"]
     assert sorted(r.key for r in kept.collect()) == [1, 2, 4, 6, 7]
+
+
+def test_pages_with_common_boilerplate_do_not_meet(spark, monkeypatch):
+    """Pages that are 70 % alike stay apart at a threshold of 80 %; their number doesn't multiply the comparisons."""
+    met = []
+    verify = ngram_join._verify
+
+    def counted(source, groups, *rest):
+        met.append(groups.count())
+        return verify(source, groups, *rest)
+    monkeypatch.setattr(ngram_join, "_verify", counted)
+    boilerplate = " ".join(f"menu{i}" for i in range(60))
+    rows = [(i, boilerplate + "".join(f" page{i}word{j}" for j in range(12))) for i in range(300)]
+    rows.append((300, rows[7][1] + " end"))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).where("n_links > 0").collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(7, 7), (300, 7)]
+    assert met == [2]
