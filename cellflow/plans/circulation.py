@@ -1,4 +1,4 @@
-"""Reports on library loans: overdue copies, copies needed per title, disciplines at the time of a loan."""
+"""Reports on library loans: overdue copies, copies needed per title, related titles, disciplines at the time of a loan."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cellflow.functions.bytes import decode_utf8
 from cellflow.functions.text import trim_control
@@ -67,6 +68,42 @@ def title_peak_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select("title", F.col("best.copies").alias("peak"), F.timestamp_micros(-F.col("best.before")).alias("peak_from"))
 
 
+RELATED_TITLES_SQL = """WITH b AS (
+  SELECT DISTINCT lower(regexp_replace(book_title, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS title, stu_num
+  FROM book_loans WHERE stu_num IS NOT NULL),
+t AS (SELECT title, count(*) AS n FROM b GROUP BY title),
+p AS (SELECT x.title, y.title AS related_title, count(*)::BIGINT AS common
+  FROM b x JOIN b y ON x.stu_num = y.stu_num AND x.title <> y.title GROUP BY ALL),
+s AS (SELECT p.*, common / (t.n + u.n - common)::DOUBLE AS similarity
+  FROM p JOIN t ON t.title = p.title JOIN t u ON u.title = related_title)
+SELECT title, row_number() OVER (PARTITION BY title ORDER BY similarity DESC, related_title) AS rank,
+  related_title, common, similarity FROM s QUALIFY rank <= 5"""
+
+
+def related_titles(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+    """For each title the ``limit`` titles that share most of its borrowers: what to recommend next to it.
+
+    Similarity is the share of common borrowers among all borrowers of the two titles.
+    Pairs are counted within the task that finds them, so what is shuffled is bounded by the
+    pairs of titles and not by the loans; each pair is counted in one direction only.
+    """
+    borrowed = read_table(spark, data_dir, "book_loans").where(F.col("stu_num").isNotNull()).select(
+        F.lower(trim_control("book_title")).alias("title"), "stu_num").distinct()
+    borrowers = borrowed.groupBy("title").agg(F.count(F.lit(1)).alias("n"))
+    a, b = borrowed.alias("a"), borrowed.alias("b")
+    pairs = a.join(b, (F.col("a.stu_num") == F.col("b.stu_num")) & (F.col("a.title") < F.col("b.title"))) \
+        .groupBy(F.col("a.title").alias("low"), F.col("b.title").alias("high")).agg(F.count(F.lit(1)).alias("common"))
+    sized = pairs.join(borrowers.select(F.col("title").alias("low"), F.col("n").alias("low_n")), "low") \
+        .join(borrowers.select(F.col("title").alias("high"), F.col("n").alias("high_n")), "high")
+    similarity = F.col("common") / (F.col("low_n") + F.col("high_n") - F.col("common"))
+    both = sized.select("common", similarity.alias("similarity"), F.explode(F.array(
+        F.struct(F.col("low").alias("title"), F.col("high").alias("related_title")),
+        F.struct(F.col("high").alias("title"), F.col("low").alias("related_title")))).alias("p"))
+    best = Window.partitionBy("p.title").orderBy(F.desc("similarity"), "p.related_title")
+    return both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= limit).select(
+        "p.title", "rank", "p.related_title", "common", "similarity")
+
+
 LOAN_PAST_DISCIPLINES_SQL = """WITH v AS (
   SELECT row_key, ts * 1000 AS start, -1 AS seq, value FROM student_cells
   WHERE family = 'basic_info' AND qualifier = 'discipline'
