versioned_delivery_load: rank all families' versions in one pass

Symptom: each table version that the load writes read the stored table, the change log and the deliveries once per family.
Evidence: on the sf0.1 tables the load read 4,435,968 rows; on ten times those, 35,527,391. The plan had 15 windows for 5 writes.
Fix: newest_versions ranks all versions in one window and applies each family's limit to the rank, instead of uniting one filtered copy of the input per family.
Effect: at 1 GB of input CPU 1500 -> 848 s, shuffle 6.07 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 6.15 -> 3.35 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 277 -> 705 MB; at 6 GB of input CPU 5230 -> 4338 s, shuffle 36.59 -> 37.85 GB, spill 0.00 -> 0.00 GB, read 36.75 -> 21.63 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 570 -> 638 MB; with hot keys, at 1 GB of input CPU 1454 -> 1160 s, shuffle 5.75 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 3.17 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 277 -> 705 MB.

@@ -28,14 +28,14 @@ WRITES = 4
 def newest_versions(versions: DataFrame, limits: Mapping[str, int], default: int = 1) -> DataFrame:
     """Each cell's newest versions, numbered from 1: puts by ``seq`` before stored ones by ``ts``; copies count once."""
     order = Window.partitionBy(*CELL_KEY).orderBy(F.col("seq").desc_nulls_last(), F.col("ts").desc_nulls_last())
-    parts = [(versions.where(F.col("family") == name), limit) for name, limit in limits.items()]
-    parts.append((versions.where(~F.col("family").isin(*limits)), default))
-    out = None
-    for part, limit in parts:
-        # A literal limit lets each task drop what can't be among the newest before rows are shuffled.
-        kept = part.withColumn("version_no", F.dense_rank().over(order)).where(F.col("version_no") <= limit)
-        out = kept if out is None else out.unionByName(kept)
-    return out.dropDuplicates([*CELL_KEY, "version_no"])
+    limit = F.when(~F.col("family").isin(*limits), default)
+    for name, count in limits.items():
+        limit = limit.when(F.col("family") == name, count)
+    version_no = F.col("version_no")
+    # The largest limit is a literal, so each task drops what can't be among the newest before rows are shuffled.
+    most = max(default, *limits.values())
+    return versions.withColumn("version_no", F.dense_rank().over(order)).where(
+        (version_no <= most) & (version_no <= limit)).dropDuplicates([*CELL_KEY, "version_no"])
 
 
 def start_table(spark: SparkSession, cells: DataFrame, root: str, limits: Mapping[str, int] = VERSION_LIMITS) -> None:

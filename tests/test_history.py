@@ -45,3 +45,16 @@ def test_deliveries_in_any_order_and_number(spark, tmp_path):
                              for r in read_published(spark, root, DL.TABLE).collect()))
     assert tables[0] == tables[1]
     assert [v[2:4] for v in tables[0]] == [(s, None) for s in (14, 13, 12, 11)] + [(None, t) for t in (7, 6, 5, 4, 3, 2)] + [(15, None)]
+
+
+def test_newest_versions_reads_its_input_once(spark, tmp_path):
+    """One scan for all families, with a limit for each; copies count once and a missing family is left out."""
+    rows = [("r", f, "a", b"%d" % t, None, t) for f in ("many", "one", "other", None) for t in range(5)] * 2
+    rows += [("r", f, "a", b"put", 1, None) for f in ("many", "one")]
+    spark.createDataFrame(rows, "row_key string, family string, qualifier string, value binary, seq long, ts long") \
+        .write.parquet(str(tmp_path / "versions"))
+    newest = DL.newest_versions(spark.read.parquet(str(tmp_path / "versions")), {"many": 3, "one": 1}, 2)
+    assert newest._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    got = sorted((r.family, r.version_no, r.seq, r.ts, bytes(r.value)) for r in newest.collect())
+    assert got == [("many", 1, 1, None, b"put"), ("many", 2, None, 4, b"4"), ("many", 3, None, 3, b"3"),
+                   ("one", 1, 1, None, b"put"), ("other", 1, None, 4, b"4"), ("other", 2, None, 3, b"3")]
