@@ -144,9 +144,11 @@ def increment(cells: DataFrame, changes: DataFrame) -> DataFrame:
 
 def write_back(cells: DataFrame, changed: DataFrame) -> DataFrame:
     """The whole table: current cells with ``changed`` cells (row_key, family, qualifier, ts, value) replaced."""
-    cur = current_cells(cells)
-    return cur.join(changed.select(*CELL_KEY), CELL_KEY, "left_anti").unionByName(
-        changed.select(*CELL_KEY, "ts", "value"))
+    new = changed.select(*CELL_KEY, F.struct("ts", "value").alias("_new"))
+    # Unlike an anti-join and a union, a full join computes the changed cells only once.
+    joined = current_cells(cells).join(new, CELL_KEY, "full")
+    return joined.select(*CELL_KEY, *(
+        F.when(F.col("_new").isNull(), F.col(c)).otherwise(F.col(f"_new.{c}")).alias(c) for c in ("ts", "value")))
 
 
 # --- ordered folds -----------------------------------------------------------------

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from cellflow.operators import mutations as MU
 from cellflow.plans import mutation_log
 from cellflow.plans.mutation_log import applied_table
 
@@ -126,3 +127,18 @@ def test_random_logs_match_sequential_model(spark, base, log):
                            spark.createDataFrame([tuple(c) for c in changes], CHANGES_SCHEMA))
     got = {(r.row_key, r.family, r.qualifier): bytes(r.value) for r in got_df.collect()}
     assert got == state
+
+
+def test_write_back_computes_changed_cells_once(spark, tmp_path):
+    """Changed cells replace stored ones or are added; stored cells without a full key or version stay as they are."""
+    tables = {"cells": [("r", "f", "a", 1, b"old"), ("r", "f", "a", 2, b"newer"), ("r", "f", "a", 2, b"newer"),
+                        ("r", "f", "b", 1, b"kept"), ("r", None, "a", 1, b"no family"), ("r", "f", "c", None, b"no version")],
+              "changed": [("r", "f", "a", 7, b"written"), ("r", "f", "d", 8, b"")]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, CELLS_SCHEMA).write.parquet(str(tmp_path / name))
+    table = MU.write_back(*(spark.read.parquet(str(tmp_path / name)) for name in tables))
+    assert table._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2
+    got = [(r.row_key, r.family, r.qualifier, r.ts, r.value and bytes(r.value)) for r in table.collect()]
+    assert sorted(got, key=str) == sorted([
+        ("r", "f", "a", 7, b"written"), ("r", "f", "b", 1, b"kept"), ("r", None, "a", 1, b"no family"),
+        ("r", "f", "c", None, None), ("r", "f", "d", 8, b"")], key=str)
