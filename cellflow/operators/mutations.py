scores_after_writes: list the cells of conditional puts in one pass

Symptom: the query shuffles far more than it reads, and scans the change log twice to list the cells that conditional puts write or check.
Evidence: a local run on ten times the sf0.1 tables wrote 505 MB of shuffle data, read 574 MB and read 9,424,202 rows. The list of cells to fold joined the changes with their groups, though it needs no group.
Fix: both cells of a conditional put come from one scan, and the cells to fold are listed from the changes without that join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1486 -> 1174 s, shuffle 5.46 -> 5.25 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.20 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 512 -> 512 MB; at 6 GB of input CPU 5043 -> 3852 s, shuffle 32.98 -> 31.78 GB, spill 0.07 -> 0.07 GB, read 9.90 -> 8.85 GB, longest task 39 -> 34 s, peak JVM execution memory of a task 2221 -> 2221 MB; with hot keys, at 1 GB of input CPU 1331 -> 1158 s, shuffle 5.16 -> 4.97 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.12 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 437 -> 471 MB.

@@ -307,8 +307,8 @@ def ordered_apply(cells: DataFrame, changes: DataFrame) -> tuple[DataFrame, Data
     changes = changes.checkpoint(eager=True)
     comp_map = _component_map(changes)
     ch = _with_component(changes, comp_map)
-    touched = ch.select("row_key", "family", "qualifier").unionByName(
-        ch.where(F.col("op") == "check_put").select(
+    touched = changes.select("row_key", "family", "qualifier").unionByName(
+        changes.where(F.col("op") == "check_put").select(
             "row_key", F.col("check_family").alias("family"), F.col("check_qualifier").alias("qualifier"))
     ).distinct()
     # Stored versions go into the stream as they are: sorted by ts, the newest
@@ -335,10 +335,10 @@ def ordered_apply(cells: DataFrame, changes: DataFrame) -> tuple[DataFrame, Data
 
 def _checked_cells(changes: DataFrame) -> DataFrame:
     """Cells whose changes must be folded in order: targets and checked cells of conditional puts."""
-    cp = changes.where(F.col("op") == "check_put")
-    return cp.select(*CELL_KEY).unionByName(
-        cp.select("row_key", F.col("check_family").alias("family"), F.col("check_qualifier").alias("qualifier"))
-    ).distinct()
+    target = F.struct("family", "qualifier")
+    checked = F.struct(F.col("check_family").alias("family"), F.col("check_qualifier").alias("qualifier"))
+    both = changes.where(F.col("op") == "check_put").select("row_key", F.explode(F.array(target, checked)).alias("cell"))
+    return both.select("row_key", "cell.family", "cell.qualifier").distinct()
 
 
 def _unchecked_summary(free: DataFrame) -> DataFrame:

@@ -142,3 +142,14 @@ def test_write_back_computes_changed_cells_once(spark, tmp_path):
     assert sorted(got, key=str) == sorted([
         ("r", "f", "a", 7, b"written"), ("r", "f", "b", 1, b"kept"), ("r", None, "a", 1, b"no family"),
         ("r", "f", "c", None, None), ("r", "f", "d", 8, b"")], key=str)
+
+
+def test_checked_cells_reads_the_log_once(spark, tmp_path):
+    """Cells that conditional puts write or check, each once; other changes name none."""
+    check = ("f", "b", "equal", None)
+    log = [(1, "check_put", "r", "f", "a", b"x", *check), (2, "check_put", "r", "f", "b", b"x", *check),
+           (3, "put", "r", "f", "c", b"x", None, None, None, None)]
+    spark.createDataFrame(log * 2, CHANGES_SCHEMA).write.parquet(str(tmp_path / "log"))
+    checked = MU._checked_cells(spark.read.parquet(str(tmp_path / "log")))
+    assert checked._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert sorted(map(tuple, checked.collect())) == [("r", "f", "a"), ("r", "f", "b")]
